@@ -11,8 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesfact.plans import customers, extract, finance, invoices, quality, reports, statement
+from salesfact.plans import customers, extract, finance, invoices, quality, refresh, reports, statement
 from salesfact.session import work_dir
+from salesfact.sources import history, history_csv
 from salesfact.sources.tables import ErpTables, read_table
 
 # Sale dates covered by the ERP tables; the extract's default period.
@@ -298,3 +299,56 @@ def statement_report(spark, tables_dir):
 
 def statement_consistency_check(spark, tables_dir):
     return statement.statement_consistency_check(statement_to_long(spark, tables_dir))
+
+
+# --- the stored sales history -----------------------------------------------------------------
+
+# Periods of the three scheduled refresh runs: a year, an overlapping year, an empty month.
+REFRESH_RUNS = [(dt.date(2023, 1, 1), dt.date(2023, 12, 31)),
+                (dt.date(2023, 7, 1), dt.date(2024, 6, 30)),
+                (dt.date(2025, 1, 1), dt.date(2025, 1, 31))]
+
+
+def _run_refreshes(spark, tables_dir, runs=REFRESH_RUNS):
+    base = work_dir(spark, "history")
+    history_path, log_path = f"{base}/sales_history", f"{base}/refresh_log"
+    t = _erp(spark, tables_dir)
+    for start, end in runs:
+        refresh.refresh_history(spark, extract.sales_extract(t, start, end, ordered=False),
+                                history_path, log_path)
+    return history_path, log_path
+
+
+def history_or_empty(spark, tables_dir):
+    """The stored history at a path nothing has written yet: the empty typed table."""
+    return history.history_or_empty(spark, work_dir(spark, "history") + "/sales_history")
+
+
+def sales_history_refresh(spark, tables_dir):
+    history_path, _ = _run_refreshes(spark, tables_dir)
+    return history.history_or_empty(spark, history_path)
+
+
+def refresh_log(spark, tables_dir):
+    _, log_path = _run_refreshes(spark, tables_dir)
+    return refresh.refresh_log(spark, log_path)
+
+
+def last_refresh_time(spark, tables_dir):
+    _, log_path = _run_refreshes(spark, tables_dir)
+    return refresh.last_refresh_time(spark, log_path)
+
+
+def sales_history_replace_period(spark, tables_dir, first=REFRESH_RUNS[0], period=REFRESH_RUNS[1]):
+    history_path, _ = _run_refreshes(spark, tables_dir, [first])
+    t = _erp(spark, tables_dir)
+    refresh.replace_period(spark, extract.sales_extract(t, *period, ordered=False), history_path, *period)
+    return history.history_or_empty(spark, history_path)
+
+
+def sales_history_csv_export(spark, tables_dir):
+    """Export the distinct sales fact as CSV and read the files back."""
+    path = work_dir(spark, "csv-export")
+    fact = extract.sales_extract(_erp(spark, tables_dir), ordered=False).dropDuplicates()
+    history_csv.export_history_csv(fact, path)
+    return history_csv.read_history_csv(spark, path)
