@@ -72,15 +72,18 @@ def sale_type_filter_headers(headers: DataFrame) -> DataFrame:
     return headers.where(sale_type_condition())
 
 
-def extract_rows(tables: ErpTables, start=None, end=None) -> DataFrame:
+def extract_rows(tables: ErpTables, start=None, end=None, copies: DataFrame | None = None) -> DataFrame:
     """The sales fact before ordering: the 44 columns plus ``line_no`` and ``raw_rows``.
 
     ``line_no`` is the invoice line number (NULL for an invoice without
     lines) and ``raw_rows`` the number of raw rows merged into the row.
+    ``copies`` may pass ``line_copies(tables.lines)`` already materialised,
+    as streaming jobs do to avoid regrouping static lines every micro-batch.
     """
     validate_period(start, end)
     hc = kept_headers(tables.headers, tables.customers, start, end)
-    lines = line_copies(tables.lines).withColumnRenamed("REPRCODIGO", "line_rep")
+    copies = line_copies(tables.lines) if copies is None else copies
+    lines = copies.withColumnRenamed("REPRCODIGO", "line_rep")
     joined = hc.join(lines, on="NF01SEQUENCIA", how="left").where(active_line_condition())
     joined = join_reps(join_products(joined, tables.products), tables.reps)
 
@@ -140,6 +143,30 @@ def extract_rows(tables: ErpTables, start=None, end=None) -> DataFrame:
                          copies.cast("bigint").alias("raw_rows"))
 
 
+def invoice_line_totals(copies: DataFrame) -> DataFrame:
+    """Per invoice: raw line rows, open line rows, and units and value of open lines.
+
+    An invoice with lines but no open line is left out of the sales fact;
+    one with no lines at all stays with zero units and value.
+    """
+    open_line = active_line_condition()
+    n = F.col("copies")
+    return copies.groupBy("NF01SEQUENCIA").agg(
+        F.sum(F.when(open_line, n).otherwise(0)).alias("open_rows"),
+        F.sum(F.when(open_line, M.z(F.col("NF02QTDE")) * n)).alias("units"),
+        F.sum(F.when(open_line, M.z(F.col("NF02VALOR")) * M.z(F.col("NF02QTDE")) * n)).alias("value"))
+
+
+def invoice_totals(headers: DataFrame, customers: DataFrame, totals: DataFrame) -> DataFrame:
+    """One row per invoice of the sales fact with its sale date, units and value."""
+    hc = kept_headers(headers, customers).select("NF01SEQUENCIA", "NF01DATA")
+    j = hc.join(totals, "NF01SEQUENCIA", "left").where(
+        F.col("open_rows").isNull() | (F.col("open_rows") > 0))
+    return j.select("NF01SEQUENCIA", F.col("NF01DATA").alias("DataVenda"),
+                    F.coalesce(F.col("units"), F.lit(0)).cast("decimal(38,3)").alias("units"),
+                    F.coalesce(F.col("value"), F.lit(0)).cast("decimal(38,5)").alias("value"))
+
+
 def sales_extract(tables: ErpTables, start=None, end=None, ordered: bool = True) -> DataFrame:
     """The 44-column sales fact for sale dates in [start, end] (None: unbounded).
 
