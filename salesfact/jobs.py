@@ -11,7 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesfact.plans import customers, extract, finance, invoices, quality, refresh, reports, statement
+from salesfact.plans import (baskets, customers, extract, finance, invoices, quality, refresh, reports,
+                             sketches, statement)
 from salesfact.session import work_dir
 from salesfact.sources import history, history_csv
 from salesfact.sources.tables import ErpTables, read_table
@@ -352,3 +353,25 @@ def sales_history_csv_export(spark, tables_dir):
     fact = extract.sales_extract(_erp(spark, tables_dir), ordered=False).dropDuplicates()
     history_csv.export_history_csv(fact, path)
     return history_csv.read_history_csv(spark, path)
+
+
+# --- sketches and baskets ---------------------------------------------------------------------
+
+def approx_distinct_customers_by_month(spark, tables_dir):
+    return sketches.approx_distinct_customers_by_month(_rows(spark, tables_dir))
+
+
+def approx_invoice_value_quantiles(spark, tables_dir):
+    return sketches.approx_invoice_value_quantiles(_rows(spark, tables_dir))
+
+
+def frequent_products_sketch(spark, tables_dir):
+    return sketches.frequent_products_sketch(_rows(spark, tables_dir))
+
+
+def frequent_product_sets(spark, tables_dir):
+    return baskets.frequent_product_sets(_rows(spark, tables_dir))
+
+
+def product_pairs_bought_together(spark, tables_dir):
+    return baskets.product_pairs_bought_together(_rows(spark, tables_dir))
