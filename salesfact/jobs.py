@@ -11,8 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesfact.plans import (baskets, customers, extract, finance, invoices, quality, refresh, reports,
-                             sketches, statement)
+from salesfact.plans import (baskets, customers, extract, finance, invoices, models, quality, refresh,
+                             reports, sketches, statement)
 from salesfact.session import work_dir
 from salesfact.sources import history, history_csv
 from salesfact.sources.tables import ErpTables, read_table
@@ -375,3 +375,29 @@ def frequent_product_sets(spark, tables_dir):
 
 def product_pairs_bought_together(spark, tables_dir):
     return baskets.product_pairs_bought_together(_rows(spark, tables_dir))
+
+
+# --- trends and models ------------------------------------------------------------------------
+
+def product_sales_trend(spark, tables_dir):
+    return models.product_sales_trend(_rows(spark, tables_dir))
+
+
+def product_demand_forecast(spark, tables_dir):
+    return models.product_demand_forecast(_rows(spark, tables_dir))
+
+
+def customer_segments(spark, tables_dir):
+    return models.customer_segments(_rows(spark, tables_dir))
+
+
+def customer_churn_model(spark, tables_dir):
+    return models.customer_churn_model(_rows(spark, tables_dir))
+
+
+def product_recommendations(spark, tables_dir):
+    return models.product_recommendations(_rows(spark, tables_dir))
+
+
+def invoice_anomaly_scores(spark, tables_dir):
+    return models.invoice_anomaly_scores(_rows(spark, tables_dir))
