@@ -401,3 +401,22 @@ def product_recommendations(spark, tables_dir):
 
 def invoice_anomaly_scores(spark, tables_dir):
     return models.invoice_anomaly_scores(_rows(spark, tables_dir))
+
+
+# --- header operations ------------------------------------------------------------------------
+
+def _kept_headers(spark, tables_dir):
+    t = _erp(spark, tables_dir)
+    return extract.kept_headers(t.headers, t.customers)
+
+
+def returns_by_month(spark, tables_dir):
+    return reports.returns_by_month(_kept_headers(spark, tables_dir))
+
+
+def delivery_lead_time(spark, tables_dir):
+    return reports.delivery_lead_time(_kept_headers(spark, tables_dir))
+
+
+def late_recorded_invoices(spark, tables_dir):
+    return quality.late_recorded_invoices(read_table(spark, tables_dir, "invoice_headers"))

@@ -216,3 +216,10 @@ def quarantine_ledger(spark: SparkSession, ledger: DataFrame, accounts: DataFram
     c = spark.read.parquet(clean_path).select("ID", F.lit(None).cast("string").alias("reason"))
     q = spark.read.parquet(quarantine_path).select("ID", "reason")
     return c.unionByName(q)
+
+
+def late_recorded_invoices(headers: DataFrame, min_lag_days: int = 1) -> DataFrame:
+    """Headers recorded more than ``min_lag_days`` after their sale date."""
+    lag = F.datediff(F.to_date("NF01GRAVACAO"), F.col("NF01DATA"))
+    return headers.where(lag > min_lag_days).select(
+        "NF01SEQUENCIA", "NF01DATA", "NF01GRAVACAO", lag.cast("int").alias("lag_days"))

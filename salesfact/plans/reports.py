@@ -150,3 +150,44 @@ def customer_age_band_sales(rows: DataFrame) -> DataFrame:
     return keyed.groupBy("ANOVENDA", "band").agg(
         F.countDistinct("CodCliente").alias("customers"),
         F.sum("VALOR").cast(VALUE).alias("value"))
+
+
+def returns_by_month(kept: DataFrame) -> DataFrame:
+    """Returned goods against goods sold per sale month, each counted header once.
+
+    ``kept`` are the headers the sales fact counts (registered customer,
+    counted sale type); line end marks play no part here.
+    """
+    z = lambda c: F.coalesce(F.col(c), F.lit(0))
+    return kept.groupBy(F.year("NF01DATA").alias("year"), F.month("NF01DATA").alias("month")).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.count(F.when(F.col("NF01TOTMERCDEVOLVIDAS") > 0, 1)).alias("returning_invoices"),
+        F.sum(z("NF01TOTMERCDEVOLVIDAS")).cast("decimal(25,2)").alias("returned_value"),
+        F.sum(z("NF01QTDEMERCDEVOLVIDAS")).cast("decimal(22,3)").alias("returned_qty"),
+        F.sum(z("NF01PRODUTOSPEDIDO")).cast("decimal(25,2)").alias("goods"))
+
+
+def delivery_lead_time(kept: DataFrame) -> DataFrame:
+    """Days from sale to delivery per sale month: count, min, max, mean, median, early.
+
+    The exact median (lower middle for even counts) is read from a per-month
+    histogram of day counts, which has one row per distinct lead time, so a
+    busy month never gathers its invoices in one place.
+    """
+    d = kept.where(F.col("NF01ENTREGA").isNotNull()).select(
+        F.year("NF01DATA").alias("year"), F.month("NF01DATA").alias("month"),
+        F.datediff("NF01ENTREGA", "NF01DATA").alias("days"))
+    hist = d.groupBy("year", "month", "days").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("year", "month")
+    cum = hist.withColumn("_cum", F.sum("n").over(w.orderBy("days").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))).withColumn("_total", F.sum("n").over(w))
+    median = cum.where(F.col("_cum") * 2 >= F.col("_total")).groupBy("year", "month").agg(
+        F.min("days").alias("median_days"))
+    stats = hist.groupBy("year", "month").agg(
+        F.sum("n").alias("invoices"), F.min("days").alias("min_days"), F.max("days").alias("max_days"),
+        (F.sum(F.col("days") * F.col("n")) / F.sum("n")).cast("double").alias("avg_days"),
+        F.sum(F.when(F.col("days") < 0, F.col("n")).otherwise(0)).alias("early"))
+    return stats.join(median, ["year", "month"]).select(
+        "year", "month", F.col("invoices").cast("bigint"), F.col("min_days").cast("int"),
+        F.col("max_days").cast("int"), "avg_days", F.col("median_days").cast("int"),
+        F.col("early").cast("bigint"))
