@@ -2,19 +2,24 @@
 
 Each ``.sql`` file in this folder states, over views named after the tables,
 what one query returns.  Tests run it on DuckDB and compare with the Spark
-result; it is never used to compute anything in production.
+result; it is never used to compute anything in production.  Files whose
+name starts with ``_`` are shared parts, spliced in where another file
+writes ``{{name}}``.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def reference_sql(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), text)
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))
