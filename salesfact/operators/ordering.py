@@ -3,7 +3,7 @@
 A window with ``orderBy`` but no ``partitionBy`` moves every row into one
 partition.  ``global_row_number`` instead range-partitions and sorts the
 rows, tags them with ``monotonically_increasing_id`` (partition index in the
-high bits, position in the low bits), cuts the lineage with a checkpoint so
+high bits, position in the low bits), materialises them in the checkpoint folder so
 both passes see the same rows, counts rows per partition (one small row per
 partition) and adds each partition's running offset.
 """
@@ -13,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesfact.operators.lineage import materialize
+
 _POSITION_BITS = 33
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
     """Add a 1-based position in the total order ``order`` as a bigint column."""
-    tagged = (df.orderBy(*order)
-              .withColumn("_mono_id", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = materialize(df.orderBy(*order).withColumn("_mono_id", F.monotonically_increasing_id()),
+                         "row-number")
     part = F.shiftright(F.col("_mono_id"), _POSITION_BITS)
     pos = F.col("_mono_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

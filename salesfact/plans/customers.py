@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesfact.operators.lineage import materialize
 from salesfact.operators.ordering import global_row_number
 from salesfact.plans.reports import VALUE
 
@@ -51,7 +52,7 @@ def customer_rfm_scores(rows: DataFrame, as_of: dt.date = dt.date(2025, 1, 1),
         F.datediff(F.lit(as_of), F.max("DataVenda")).cast("int").alias("recency_days"),
         F.countDistinct("NroVenda").alias("frequency"),
         F.sum("VALOR").cast(VALUE).alias("monetary"))
-    per = per.checkpoint(eager=True)
+    per = materialize(per, "rfm")
     n = per.count()
 
     def score(df: DataFrame, order, name: str) -> DataFrame:

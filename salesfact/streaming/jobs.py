@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesfact.operators.joins import bounded_broadcast
+from salesfact.operators.lineage import materialize
 from salesfact.plans import extract
 from salesfact.plans.refresh import refresh_history
 from salesfact.schemas import EXPENSE_LEDGER, INVOICE_HEADERS, INVOICE_LINES
@@ -35,11 +36,11 @@ def refresh_history_stream(spark: SparkSession, header_landing: str, static: Erp
     """Add the sales-fact rows of arriving invoice headers to the stored history.
 
     Lines, customers, products and reps are static.  The static lines are
-    collapsed to distinct rows once per run and checkpointed, so a
+    collapsed to distinct rows once per run and materialised, so a
     micro-batch only joins its headers to them.  A replayed micro-batch adds
     nothing, because the refresh appends only rows not yet stored.
     """
-    copies = extract.line_copies(static.lines).checkpoint(eager=True)
+    copies = materialize(extract.line_copies(static.lines), "stream-line-copies")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         t = ErpTables(batch, static.lines, static.customers, static.products, static.reps)
@@ -61,7 +62,8 @@ def daily_sales_stream(spark: SparkSession, header_landing: str, static: ErpTabl
     Each arriving header is one invoice: it is joined to static per-invoice
     line totals, so the only state is one running aggregate per sale day.
     """
-    totals = extract.invoice_line_totals(extract.line_copies(static.lines)).checkpoint(eager=True)
+    totals = materialize(extract.invoice_line_totals(extract.line_copies(static.lines)),
+                         "stream-invoice-totals")
     headers = _file_stream(spark, header_landing, INVOICE_HEADERS, files_per_trigger)
     inv = extract.invoice_totals(headers, static.customers, totals)
     daily = inv.groupBy("DataVenda").agg(
@@ -90,8 +92,8 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str)
     partition); each partition computes its own running max, and the maxima
     of earlier partitions (one small row per partition) are folded in.
     """
-    tagged = (df.repartitionByRange(order_col).withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    tagged = materialize(df.repartitionByRange(order_col).withColumn("_pid", F.spark_partition_id()),
+                         "running-max")
     part_max = tagged.groupBy("_pid").agg(F.max(value_col).alias("_pmax"))
     # One row per partition, so this window is small.
     before = part_max.select("_pid", F.max("_pmax").over(

@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesfact.operators.lineage import materialize
+
 
 def read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
@@ -30,7 +32,7 @@ def read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
 def upsert_partitions(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
                       partition_cols: list[str]) -> None:
     """Replace rows with the batch's keys (NULL-safe) inside the partitions the batch touches."""
-    batch = batch.checkpoint(eager=True)
+    batch = materialize(batch, "upsert-batch")
     if batch.isEmpty():
         return
     stored = read_or_none(spark, path, batch.schema)
@@ -41,7 +43,7 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, path: str, keys: li
         in_touched = stored.join(touched, cond, "left_semi")
         kcond = reduce(lambda a, b: a & b, [in_touched[c].eqNullSafe(batch[c]) for c in keys])
         kept = in_touched.join(batch, kcond, "left_anti")
-        content = kept.unionByName(batch).checkpoint(eager=True)
+        content = materialize(kept.unionByName(batch), "upsert-content")
     else:
         content = batch
     (content.select(*batch.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
