@@ -136,13 +136,10 @@ def income_statement_from_sales(rows: DataFrame, costs: DataFrame, ledger: DataF
     cogs = cost_of_goods(rows, costs).groupBy(
         F.col("ANOVENDA").alias("year"), F.col("MESVENDA").alias("month")).agg(
         F.coalesce(F.sum("cost"), F.lit(0)).cast(amt).alias(S.COGS))
-    exp = (expenses_by_category(ledger, accounts)
-           .where(F.col("year").isNotNull() & F.col("CONTA_CAT").isin(*EXPENSE_ITEMS))
-           .groupBy("year", "month").pivot("CONTA_CAT", EXPENSE_ITEMS).agg(F.sum("amount")))
-    months = (sales.select("year", "month")
-              .unionByName(expenses_by_category(ledger, accounts)
-                           .where(F.col("year").isNotNull()).select("year", "month"))
-              .distinct())
+    dated = expenses_by_category(ledger, accounts).where(F.col("year").isNotNull())
+    exp = (dated.groupBy("year", "month")
+           .pivot("CONTA_CAT", EXPENSE_ITEMS).agg(F.sum("amount")))
+    months = sales.select("year", "month").unionByName(dated.select("year", "month")).distinct()
     wide = (months.join(sales, ["year", "month"], "left").join(cogs, ["year", "month"], "left")
             .join(exp, ["year", "month"], "left"))
     wide = wide.select("year", "month", *[F.coalesce(F.col(i), F.lit(0)).cast(amt).alias(i)
