@@ -10,11 +10,13 @@ Five ERP tables become one 44-column row per kept invoice line:
 * left-joined to products and to the line's sales rep;
 * one row per (invoice, line number), exact repeated raw lines adding up.
 
-Raw lines are first collapsed to distinct rows with a copy count, inside a
-single shuffle by invoice key that the header join then reuses; since rows
-sharing an (invoice, line number) are exact copies, every sum of the fact
-equals copies × the line's value, and no wide grouping is needed after the
-joins.
+Raw lines are first collapsed to distinct rows with a copy count (combined
+on the map side); since rows sharing an (invoice, line number) are exact
+copies, every sum of the fact equals copies × the line's value, and no wide
+grouping is needed after the joins.  The header-to-line left join is
+written as an inner join plus the line-less invoices (an anti-join against
+distinct invoice keys): the result is the same, and both joins stay
+splittable when one invoice carries a large share of all lines.
 """
 
 from __future__ import annotations
@@ -49,15 +51,13 @@ CUSTOMER_COLUMNS = ["CLIENCODIGO", "CLIENNOME", "CLIENFANTASIA", "CLIENCNPJCPF",
 
 
 def line_copies(lines: DataFrame) -> DataFrame:
-    """Distinct raw lines with their number of copies, hash-partitioned by invoice.
+    """Distinct raw lines with their number of copies.
 
-    The shuffle by invoice key is the only one the lines go through: the
-    grouping runs inside it and the later join to headers reuses it.
+    The grouping combines copies on the map side and shuffles by all line
+    columns, so even an invoice with a huge number of lines is spread over
+    many tasks by line number.
     """
-    return (lines.select(*LINE_COLUMNS)
-            .repartition("NF01SEQUENCIA")
-            .groupBy(*LINE_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("copies")))
+    return lines.select(*LINE_COLUMNS).groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def kept_headers(headers: DataFrame, customers: DataFrame, start=None, end=None,
@@ -84,7 +84,13 @@ def extract_rows(tables: ErpTables, start=None, end=None, copies: DataFrame | No
     hc = kept_headers(tables.headers, tables.customers, start, end)
     copies = line_copies(tables.lines) if copies is None else copies
     lines = copies.withColumnRenamed("REPRCODIGO", "line_rep")
-    joined = hc.join(lines, on="NF01SEQUENCIA", how="left").where(active_line_condition())
+    # Invoices with open lines: an inner join, which adaptive execution can split when
+    # one invoice holds a large share of the lines.
+    with_lines = hc.join(lines, on="NF01SEQUENCIA", how="inner").where(active_line_condition())
+    # Invoices without any line keep one row; distinct invoice keys collapse a hot invoice.
+    keys = copies.select("NF01SEQUENCIA").distinct()
+    lineless = hc.join(keys, on="NF01SEQUENCIA", how="left_anti")
+    joined = with_lines.unionByName(lineless, allowMissingColumns=True)
     joined = join_reps(join_products(joined, tables.products), tables.reps)
 
     copies = F.coalesce(F.col("copies"), F.lit(1))

@@ -2,10 +2,10 @@
 
 Where a rollup counts distinct invoices, rows are first summed per invoice
 together with the report keys (the invoice determines its date, rep,
-customer and terms).  The fact leaves the header join hash-partitioned by
-invoice, so that first step needs no shuffle, and the second step shuffles
-only one partial row per invoice and report key instead of expanding rows
-for a distinct count.
+customer and terms), combining on the map side, and the second step
+shuffles one row per invoice and report key; no row is expanded for a
+distinct count and a busy invoice or rep is pre-aggregated before any
+shuffle.
 """
 
 from __future__ import annotations

@@ -36,14 +36,17 @@ def test_no_python_udf_or_cartesian(spark, data_root, name):
         assert word not in plan, (name, word)
 
 
-def test_extract_pushes_period_into_scan_and_reads_lines_once(spark, data_root):
+def test_extract_pushes_period_into_scan_and_reads_full_lines_once(spark, data_root):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     t = ErpTables.load(spark, os.path.join(data_root, "sf0.001"))
     df = extract.sales_extract(t, dt.date(2023, 1, 1), dt.date(2023, 3, 31))
     plan = _plan(df)
     assert "GreaterThanOrEqual(NF01DATA,2023-01-01)" in plan
     assert "LessThanOrEqual(NF01DATA,2023-03-31)" in plan
-    assert plan.count("invoice_lines.parquet") == 1
+    # Lines are read in full once; the line-less check reads only the invoice key column.
+    scans = [l for l in plan.splitlines() if "invoice_lines.parquet" in l]
+    assert sum("NF02VALOR" in l for l in scans) == 1
+    assert all("ReadSchema: struct<NF01SEQUENCIA:bigint>" in l for l in scans if "NF02VALOR" not in l)
 
 
 def test_history_reads_only_touched_months(spark, data_root):
