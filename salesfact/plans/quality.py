@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesfact.functions.text import loose_equals
@@ -39,23 +39,30 @@ def duplicate_invoice_lines(lines: DataFrame) -> DataFrame:
 
 
 def extract_drop_report(headers: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Why raw (header, line) rows are left out of the sales fact, counted by reason."""
+    """Why raw (header, line) rows are left out of the sales fact, counted by reason.
+
+    Lines are first counted per invoice and end-mark class (open or closed),
+    combining on the map side, so the full outer join with the headers sees
+    at most two rows per invoice however many lines it has.
+    """
     known = joins.bounded_broadcast(
         customers.select(F.col("CLIENCODIGO").alias("_cust")).distinct()
         .withColumn("_registered", F.lit(True)), 1_000_000)
     h = (headers.select("NF01SEQUENCIA", "CLIENCODIGO", "NF01VENDAORCA", F.lit(True).alias("_header"))
          .join(known, F.col("CLIENCODIGO") == F.col("_cust"), "left"))
-    l = lines.select("NF01SEQUENCIA", "NF02MARCAFIM", F.lit(True).alias("_line"))
+    l = (lines.select("NF01SEQUENCIA", (~filters.active_line_condition()).alias("_closed"))
+         .groupBy("NF01SEQUENCIA", "_closed").agg(F.count(F.lit(1)).alias("_n")))
     j = h.join(l, "NF01SEQUENCIA", "full_outer")
     reason = (F.when(F.col("_header").isNull(), F.lit("orphan"))
               .when(F.col("_registered").isNull(), F.lit("unknown_customer"))
               .when(F.col("NF01VENDAORCA").isNull()
                     | loose_equals(F.col("NF01VENDAORCA"), filters.EXCLUDED_SALE_TYPE),
                     F.lit("excluded_type"))
-              .when(~filters.active_line_condition(), F.lit("closed_line"))
+              .when(F.coalesce(F.col("_closed"), F.lit(False)), F.lit("closed_line"))
               .otherwise(F.lit("kept")))
     return j.groupBy(reason.alias("reason")).agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("NF01SEQUENCIA").alias("invoices"))
+        F.sum(F.coalesce(F.col("_n"), F.lit(1))).cast("bigint").alias("rows"),
+        F.countDistinct("NF01SEQUENCIA").alias("invoices"))
 
 
 def charge_allocation_check(rows: DataFrame, headers: DataFrame,
@@ -114,15 +121,20 @@ def _as_record(df: DataFrame, table: str, rule: str) -> DataFrame:
 
 
 def _key_rules(df: DataFrame, table: str, key: str) -> list[DataFrame]:
-    """NULL keys, and every row of a key beyond its first."""
+    """NULL keys, and every row of a key beyond its first.
+
+    Rows are counted per distinct content and the first distinct row of each
+    key is found with an aggregation (map-side combined), so a key repeated
+    across a large share of the table is never gathered in one task.
+    """
     null_key = _as_record(df.where(F.col(key).isNull()), table, "null_key")
-    distinct = count_copies(df.where(F.col(key).isNotNull()), "_n")
-    # Lookup tables are small; the window runs over distinct rows of one key.
-    first = F.row_number().over(Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first()
-                                                                  for c in df.columns]))
-    extra = (distinct.withColumn("_n", F.col("_n") - F.when(first == 1, 1).otherwise(0))
-             .where(F.col("_n") > 0))
-    dup = expand_counts(extra, "_n").drop("_n")
+    fingerprint = F.to_json(F.struct(*df.columns))
+    distinct = count_copies(df.where(F.col(key).isNotNull()), "_n").withColumn("_fp", fingerprint)
+    first = distinct.groupBy(key).agg(F.min("_fp").alias("_first"))
+    extra = (distinct.join(first, key)
+             .withColumn("_n", F.col("_n") - F.when(F.col("_fp") == F.col("_first"), 1).otherwise(0))
+             .where(F.col("_n") > 0).drop("_fp", "_first"))
+    dup = expand_counts(extra, "_n").drop("_n").select(*df.columns)
     return [null_key, _as_record(dup, table, "duplicate_key")]
 
 

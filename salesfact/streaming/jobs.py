@@ -88,20 +88,24 @@ def daily_sales_table(spark: SparkSession, totals_path: str) -> DataFrame:
 def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str) -> DataFrame:
     """Max of ``value_col`` over rows with a strictly smaller ``order_col``, distributed.
 
-    Rows are range-partitioned by the order column (equal values share a
-    partition); each partition computes its own running max, and the maxima
-    of earlier partitions (one small row per partition) are folded in.
+    Rows are first reduced to one per distinct ``order_col`` (map-side
+    combined, so many rows sharing a value cost nothing extra).  Those are
+    range-partitioned; each partition computes its own running max, the
+    maxima of earlier partitions (one small row per partition) are folded
+    in, and the marks are joined back to the rows.
     """
-    tagged = materialize(df.repartitionByRange(order_col).withColumn("_pid", F.spark_partition_id()),
-                         "running-max")
-    part_max = tagged.groupBy("_pid").agg(F.max(value_col).alias("_pmax"))
+    per_value = df.groupBy(order_col).agg(F.max(value_col).alias("_vmax"))
+    tagged = materialize(per_value.repartitionByRange(order_col)
+                         .withColumn("_pid", F.spark_partition_id()), "running-max")
+    part_max = tagged.groupBy("_pid").agg(F.max("_vmax").alias("_pmax"))
     # One row per partition, so this window is small.
     before = part_max.select("_pid", F.max("_pmax").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_prefix"))
-    w = Window.partitionBy("_pid").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
-    local = tagged.withColumn("_local", F.max(value_col).over(w))
-    return (local.join(F.broadcast(before), "_pid")
-            .withColumn(name, F.greatest("_local", "_prefix")).drop("_pid", "_local", "_prefix"))
+    w = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    marks = (tagged.withColumn("_local", F.max("_vmax").over(w))
+             .join(F.broadcast(before), "_pid")
+             .select(order_col, F.greatest("_local", "_prefix").alias(name)))
+    return df.join(marks, order_col)
 
 
 def late_invoice_stream(spark: SparkSession, header_landing: str, flagged_path: str,
