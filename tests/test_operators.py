@@ -204,3 +204,28 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     history_csv.export_history_csv(df, path)
     back = history_csv.read_history_csv(spark, path)
     assert sorted(back.collect(), key=lambda r: r["NroVenda"]) == sorted(df.collect(), key=lambda r: r["NroVenda"])
+
+
+def test_statement_files_read_from_latin1_text(spark, tmp_path):
+    # A made-up two-month statement written in Latin-1, with a short row and a padded cell.
+    lines = [
+        ";jan;jan(%);fev;fev(%);total;total(%)",
+        "RECEITA BRUTA;R$ 1.050;;R$ 3.150;;R$ 4.200",
+        "IMPOSTO;R$ 50;;R$ 150;;R$ 200",
+        "RECEITA LIQUIDA;R$ 1.000;100%;R$ 3.000;100%;R$ 4.000;100%",
+        "CPV; R$ 400;40%;R$ 1.800;60%;R$ 2.200;55%",
+        "",
+    ]
+    folder = tmp_path / "dre"
+    folder.mkdir()
+    (folder / "2024_demonstração.csv").write_bytes("\r\n".join(lines).encode("latin-1"))
+    from salesfact.sources.statement_files import read_statement_files
+    files = read_statement_files(spark, str(folder))
+    assert files.count() == 6
+    long = {(r["item"], r["period"]): (r["amount"], r["pct"])
+            for r in statement.statement_to_long(files).collect()}
+    assert long[("CPV", "jan")] == (D("400"), 40)
+    assert long[("RECEITA BRUTA", "total")] == (D("4200"), None)
+    assert long[("IMPOSTO", "fev")] == (D("150"), None)
+    view = statement.statement_file_view(files).where("line_no = 3 and field_no = 7").first()
+    assert view["cell"] == "" and view["header"] == "total(%)"
