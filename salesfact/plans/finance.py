@@ -130,18 +130,21 @@ def income_statement_from_sales(rows: DataFrame, costs: DataFrame, ledger: DataF
     costs, operating expenses from the categorised ledger; plus yearly totals and
     shares of net revenue."""
     amt = T.DecimalType(38, 5)
-    sales = rows.groupBy(F.col("ANOVENDA").alias("year"), F.col("MESVENDA").alias("month")).agg(
-        F.sum("VALOR").cast(amt).alias(S.GROSS),
-        F.sum(F.col("ValorICMSST") + F.col("ValorIPI")).cast(amt).alias(S.TAX))
-    cogs = cost_of_goods(rows, costs).groupBy(
-        F.col("ANOVENDA").alias("year"), F.col("MESVENDA").alias("month")).agg(
-        F.coalesce(F.sum("cost"), F.lit(0)).cast(amt).alias(S.COGS))
+    # One pass over the sales fact: per product and month, then the cost lookup, then months.
+    per_product = rows.groupBy("ANOVENDA", "MESVENDA", "CODPRODUTO").agg(
+        F.sum("VALOR").alias("_value"), F.sum(F.col("ValorICMSST") + F.col("ValorIPI")).alias("_tax"),
+        F.sum("UNI").cast(UNITS).alias("_units"))
+    costed = per_product.join(_unit_costs(costs), F.col("CODPRODUTO") == F.col("_code"), "left")
+    sales = costed.groupBy(F.col("ANOVENDA").alias("year"), F.col("MESVENDA").alias("month")).agg(
+        F.sum("_value").cast(amt).alias(S.GROSS), F.sum("_tax").cast(amt).alias(S.TAX),
+        F.coalesce(F.sum((F.col("_units") * F.col("unit_cost")).cast(COST)), F.lit(0)).cast(amt)
+        .alias(S.COGS))
+    # Every month with a dated posting of any category gets a row here (NULL when it has
+    # none of the three statement categories), so the outer join lists all months.
     dated = expenses_by_category(ledger, accounts).where(F.col("year").isNotNull())
     exp = (dated.groupBy("year", "month")
            .pivot("CONTA_CAT", EXPENSE_ITEMS).agg(F.sum("amount")))
-    months = sales.select("year", "month").unionByName(dated.select("year", "month")).distinct()
-    wide = (months.join(sales, ["year", "month"], "left").join(cogs, ["year", "month"], "left")
-            .join(exp, ["year", "month"], "left"))
+    wide = sales.join(exp, ["year", "month"], "full_outer")
     wide = wide.select("year", "month", *[F.coalesce(F.col(i), F.lit(0)).cast(amt).alias(i)
                                           for i in S.INPUT_ITEMS])
     monthly = S.derive_subtotals(wide, ["year", "month"], amt)
