@@ -14,6 +14,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesfact.operators.lineage import materialize
+
 
 def baskets(rows: DataFrame) -> DataFrame:
     """One row per invoice with at least one registered product: its distinct products."""
@@ -32,7 +34,7 @@ def frequent_itemsets(basket_df: DataFrame, min_count: int, n: int) -> DataFrame
 
 
 def frequent_product_sets(rows: DataFrame, min_share: float = 0.005) -> DataFrame:
-    b = baskets(rows).cache()
+    b = materialize(baskets(rows), "baskets")
     n = b.count()
     sets = frequent_itemsets(b, math.ceil(min_share * n - 1e-9), n)
     return sets.select(F.array_sort("items").cast("array<bigint>").alias("items"),
@@ -42,7 +44,7 @@ def frequent_product_sets(rows: DataFrame, min_share: float = 0.005) -> DataFram
 
 
 def product_pairs_bought_together(rows: DataFrame, min_baskets: int = 20) -> DataFrame:
-    b = baskets(rows).cache()
+    b = materialize(baskets(rows), "baskets")
     n = b.count()
     sets = frequent_itemsets(b, min_baskets, n)
     singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("_p"),

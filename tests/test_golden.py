@@ -117,3 +117,19 @@ def test_golden_statement(spark):
     assert report["LUCRO OPERACIONAL"]["total"] == "R$ 1.150"
     assert report["LUCRO OPERACIONAL"]["total_pct"] == "29%"
     assert report["CPV"]["mar"] == "" and report["RECEITA LIQUIDA"]["item_order"] == 3
+
+
+def test_refresh_log_of_scheduled_runs(spark, data_root):
+    import os
+    from salesfact import jobs
+    tables = os.path.join(data_root, "sf0.001")
+    log = jobs.refresh_log(spark, tables).collect()
+    runs = sorted({r["run"] for r in log})
+    assert runs == [1, 2]
+    by_run = {run: [r for r in log if r["run"] == run] for run in runs}
+    assert len(by_run[1]) == len({(r["ANOVENDA"], r["MESVENDA"]) for r in by_run[1]}) <= 12
+    assert by_run[1][0]["refreshed_at"] <= by_run[2][0]["refreshed_at"]
+    hist = jobs.sales_history_refresh(spark, tables).count()
+    assert sum(r["row_count"] for r in log) == hist
+    last = jobs.last_refresh_time(spark, tables).first()[0]
+    assert last is not None
