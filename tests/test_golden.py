@@ -133,3 +133,16 @@ def test_refresh_log_of_scheduled_runs(spark, data_root):
     assert sum(r["row_count"] for r in log) == hist
     last = jobs.last_refresh_time(spark, tables).first()[0]
     assert last is not None
+
+
+def test_replace_period_empties_a_month_without_fresh_rows(spark):
+    t = golden.golden_tables(spark)
+    hist = work_dir(spark, "golden-replace") + "/history"
+    jan = (dt.date(2024, 1, 1), dt.date(2024, 1, 31))
+    refresh.refresh_history(spark, extract.sales_extract(t, *jan, ordered=False), hist)
+    assert history.history_or_empty(spark, hist).count() == 5
+    # Every January invoice disappears from the source; replacing January empties it.
+    gone = extract.ErpTables(t.headers.where(F.col("NF01DATA") > dt.date(2024, 1, 31)), t.lines,
+                             t.customers, t.products, t.reps)
+    refresh.replace_period(spark, extract.sales_extract(gone, *jan, ordered=False), hist, *jan)
+    assert history.history_or_empty(spark, hist).count() == 0
