@@ -234,6 +234,10 @@ def cost_of_goods(spark, tables_dir):
     return finance.cost_of_goods(_rows(spark, tables_dir), read_table(spark, tables_dir, "product_costs"))
 
 
+def unpriced_products(spark, tables_dir):
+    return finance.unpriced_products(_rows(spark, tables_dir), read_table(spark, tables_dir, "product_costs"))
+
+
 def gross_margin_by_product(spark, tables_dir):
     return finance.gross_margin_by_product(_rows(spark, tables_dir),
                                            read_table(spark, tables_dir, "product_costs"))

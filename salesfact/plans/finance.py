@@ -46,6 +46,22 @@ def cost_of_goods(rows: DataFrame, costs: DataFrame) -> DataFrame:
         .alias("unpriced_units"))
 
 
+def unpriced_products(rows: DataFrame, costs: DataFrame) -> DataFrame:
+    """Registered products sold without a readable unit cost, with their sales.
+
+    Their units count as zero cost in the cost of goods; the raw cost text
+    (NULL when the product has no cost row) shows what needs fixing.
+    """
+    per = rows.where(F.col("CODPRODUTO").isNotNull()).groupBy("CODPRODUTO", "DESCPRODUTO").agg(
+        F.sum("UNI").cast(UNITS).alias("units"), F.sum("VALOR").cast(VALUE).alias("value"),
+        F.min("DataVenda").alias("first_sale"), F.max("DataVenda").alias("last_sale"))
+    parsed = bounded_broadcast(product_cost_parse(costs).select(
+        F.col("CODPRODUTO").alias("_code"), "VALORCUSTO", "valid"), 1_000_000)
+    j = per.join(parsed, F.col("CODPRODUTO") == F.col("_code"), "left")
+    return j.where(~F.coalesce(F.col("valid"), F.lit(False))).select(
+        "CODPRODUTO", "DESCPRODUTO", "VALORCUSTO", "units", "value", "first_sale", "last_sale")
+
+
 def gross_margin_by_product(rows: DataFrame, costs: DataFrame) -> DataFrame:
     per = rows.groupBy("CODPRODUTO").agg(F.sum("VALOR").cast(VALUE).alias("value"),
                                          F.sum("UNI").alias("_units"))
