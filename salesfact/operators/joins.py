@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-_size_checks: dict[tuple[int, int], bool] = {}
+_broadcast_decisions: dict[tuple[int, int], bool] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -26,10 +26,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     bound the hint is not given and the planner picks a shuffled join.
     """
     key = (df.semanticHash(), max_rows)
-    small = _size_checks.get(key)
+    small = _broadcast_decisions.get(key)
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
-        _size_checks[key] = small
+        _broadcast_decisions[key] = small
     return F.broadcast(df) if small else df
 
 
