@@ -124,9 +124,9 @@ def late_invoice_stream(spark: SparkSession, header_landing: str, flagged_path:
         prev = None
         if marks is not None:
             prev = marks.where(F.col("batch_id") < batch_id).agg(F.max("mark")).first()[0]
-        rows = batch.select("NF01SEQUENCIA", "NF01DATA", "NF01GRAVACAO",
-                            F.unix_micros(F.col("NF01GRAVACAO").cast("timestamp")).alias("_t"))
-        rows = running_max_before(rows, "_t", "NF01DATA", "_within")
+        # Recording times are local wall-clock values; they are ordered as such.
+        rows = batch.select("NF01SEQUENCIA", "NF01DATA", "NF01GRAVACAO")
+        rows = running_max_before(rows, "NF01GRAVACAO", "NF01DATA", "_within")
         mark = F.greatest(F.col("_within"), F.lit(prev).cast("date"))
         out = rows.withColumn("mark", mark).where(
             F.col("NF01DATA") < F.date_sub(F.col("mark"), lag_days))
