@@ -16,7 +16,7 @@ from salesfact.operators.joins import bounded_broadcast
 from salesfact.operators.lineage import materialize
 from salesfact.plans import extract
 from salesfact.plans.refresh import refresh_history
-from salesfact.schemas import EXPENSE_LEDGER, INVOICE_HEADERS, INVOICE_LINES
+from salesfact.schemas import EXPENSE_LEDGER, INVOICE_HEADERS, INVOICE_LINES, SALES_FACT
 from salesfact.sources.tables import ErpTables
 from salesfact.streaming.sinks import read_or_none, upsert_partitions
 
@@ -52,6 +52,21 @@ def refresh_history_stream(spark: SparkSession, header_landing: str, static: Erp
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
 
 
+def refresh_from_extract_files(spark: SparkSession, extract_landing: str, history_path: str,
+                               checkpoint: str, log_path: str | None = None,
+                               files_per_trigger: int = 1) -> None:
+    """Apply the history refresh to sales-fact files (44 columns) as they arrive.
+
+    Each micro-batch is refreshed like a batch extract, so arriving files
+    may overlap each other and the history; replays add nothing.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        refresh_history(spark, batch, history_path, log_path)
+
+    stream = _file_stream(spark, extract_landing, SALES_FACT, files_per_trigger)
+    _run(stream.writeStream.foreachBatch(apply), checkpoint)
+
+
 DAILY_SCHEMA = "DataVenda date, invoices bigint, units decimal(38,3), value decimal(38,5), year int"
 
 
