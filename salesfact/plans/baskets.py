@@ -1,9 +1,18 @@
-"""Products bought together, mined with Spark ML's parallel FP-growth.
+"""Products bought together.
 
-A basket is the set of registered products on one invoice.  FP-growth
-counts itemsets through conditional pattern trees partitioned by item, so
-no job enumerates all pairs of a basket and no basket set is shuffled
-more than once.
+A basket is the set of registered products on one invoice.
+
+* Frequent product sets of any size (relative support) are mined with
+  Spark ML's parallel FP-growth, which counts itemsets through conditional
+  pattern trees partitioned by item.
+* Product pairs with an absolute count threshold are the entries of the
+  co-occurrence matrix BᵀB (B: basket × product).  Each partition adds up
+  its own baskets' contribution with vectorised numpy (baskets grouped by
+  size, pairs from upper-triangle indices) and emits one row per distinct
+  pair it saw; Spark sums those partial matrices.  No pair rows are
+  produced per basket through Spark and no longer itemsets are mined, so
+  the work stays proportional to the pairs present however many baskets
+  clear the threshold.
 """
 
 from __future__ import annotations
@@ -14,6 +23,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesfact.operators.joins import bounded_broadcast
 from salesfact.operators.lineage import materialize
 
 
@@ -43,18 +53,50 @@ def frequent_product_sets(rows: DataFrame, min_share: float = 0.005) -> DataFram
                        (F.col("freq") / F.lit(n)).alias("support"))
 
 
+PAIR_SCHEMA = "product_a bigint, product_b bigint, together bigint"
+
+
+def _partition_pair_counts(batches):
+    """Co-occurrence counts of one partition's baskets (items sorted ascending)."""
+    import numpy as np
+    import pandas as pd
+
+    acc = []
+    for pdf in batches:
+        items = pdf["items"]
+        lengths = np.fromiter((len(x) for x in items), dtype=np.int64, count=len(items))
+        keep = lengths >= 2
+        if not keep.any():
+            continue
+        values = np.concatenate([np.asarray(x, dtype=np.int64) for x in items[keep]])
+        sizes = lengths[keep]
+        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        for k in np.unique(sizes):
+            block = values[starts[sizes == k][:, None] + np.arange(k)]
+            i, j = np.triu_indices(k, 1)
+            acc.append(np.stack([block[:, i].ravel(), block[:, j].ravel()], axis=1))
+    if acc:
+        pairs, counts = np.unique(np.concatenate(acc), axis=0, return_counts=True)
+        yield pd.DataFrame({"product_a": pairs[:, 0], "product_b": pairs[:, 1],
+                            "together": counts.astype(np.int64)})
+
+
+def pair_counts(basket_df: DataFrame) -> DataFrame:
+    """Baskets holding each pair of products (a < b), summed over partial matrices."""
+    partial = basket_df.select("items").mapInPandas(_partition_pair_counts, PAIR_SCHEMA)
+    return partial.groupBy("product_a", "product_b").agg(F.sum("together").alias("together"))
+
+
 def product_pairs_bought_together(rows: DataFrame, min_baskets: int = 20) -> DataFrame:
     b = materialize(baskets(rows), "baskets")
     n = b.count()
-    sets = frequent_itemsets(b, min_baskets, n)
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("_p"),
-                                                     F.col("freq").alias("_c"))
-    pairs = sets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-        F.col("freq").cast("bigint").alias("together"))
+    singles = (b.select(F.explode("items").alias("_p")).groupBy("_p")
+               .agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= min_baskets))
+    pairs = pair_counts(b).where(F.col("together") >= min_baskets)
     a = singles.select(F.col("_p").alias("product_a"), F.col("_c").alias("n_a"))
     bb = singles.select(F.col("_p").alias("product_b"), F.col("_c").alias("n_b"))
-    j = pairs.join(F.broadcast(a), "product_a").join(F.broadcast(bb), "product_b")
+    # Products in at least ``min_baskets`` baskets: one row each, bounded by the catalogue.
+    j = pairs.join(bounded_broadcast(a), "product_a").join(bounded_broadcast(bb), "product_b")
     support = F.col("together") / F.lit(n)
     return j.select(
         "product_a", "product_b", "together", support.alias("support"),
