@@ -289,8 +289,7 @@ def statement_to_long(spark, tables_dir):
 
 
 def income_statement(spark, tables_dir):
-    files = _statement_files(spark, tables_dir)
-    entries = statement.statement_entries(statement.statement_to_long(files), files)
+    entries = statement.statement_entries(_statement_files(spark, tables_dir))
     return statement.income_statement(entries, ["sheet_id"])
 
 

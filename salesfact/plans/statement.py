@@ -47,19 +47,24 @@ def _split(line: Column) -> Column:
 def statement_cells(files: DataFrame) -> DataFrame:
     """One row per (sheet, non-empty line after the header, header field).
 
-    Short rows are padded with ''; cells keep their text exactly.
+    Short rows are padded with ''; cells keep their text exactly.  The
+    header reaches its body lines through a window per sheet, so the lines
+    are shuffled once, by sheet.
     """
-    hdr = files.where(F.col("line_no") == 1).select("sheet_id", _split(F.col("line")).alias("_hdr"))
-    body = files.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != "")).select(
-        "sheet_id", "line_no", _split(F.col("line")).alias("_cells"))
-    j = body.join(hdr, "sheet_id")
-    ex = j.select("sheet_id", "line_no", "_cells", F.posexplode("_hdr").alias("_pos", "_header"))
+    header_line = F.first(F.when(F.col("line_no") == 1, F.col("line")), ignorenulls=True).over(
+        Window.partitionBy("sheet_id"))
+    body = (files.withColumn("_header_line", header_line)
+            .where((F.col("line_no") > 1) & (F.trim(F.col("line")) != "")))
+    j = body.select("sheet_id", "path", "line_no", _split(F.col("line")).alias("_cells"),
+                    _split(F.col("_header_line")).alias("_hdr"))
+    ex = j.select("sheet_id", "path", "line_no", "_cells",
+                  F.posexplode("_hdr").alias("_pos", "_header"))
     return ex.select(
         "sheet_id", F.col("line_no").cast("int"),
         (F.col("_pos") + 1).cast("int").alias("field_no"),
         F.when(F.col("_pos") == 0, F.lit("")).otherwise(F.col("_header")).alias("header"),
         F.coalesce(F.try_element_at("_cells", (F.col("_pos") + 1).cast("int")), F.lit("")).alias("cell"),
-        F.trim(F.element_at("_cells", 1)).alias("_item"))
+        F.trim(F.element_at("_cells", 1)).alias("_item"), "path")
 
 
 def statement_file_view(files: DataFrame) -> DataFrame:
@@ -67,8 +72,7 @@ def statement_file_view(files: DataFrame) -> DataFrame:
     return statement_cells(files).select("sheet_id", "line_no", "field_no", "header", "cell")
 
 
-def statement_to_long(files: DataFrame) -> DataFrame:
-    """Typed (sheet, item, period, amount, pct) rows from formatted statement files."""
+def _long_rows(files: DataFrame) -> DataFrame:
     cells = statement_cells(files)
     order = F.dense_rank().over(Window.partitionBy("sheet_id").orderBy("line_no"))
     cells = cells.withColumn("item_order", order.cast("int"))
@@ -76,17 +80,22 @@ def statement_to_long(files: DataFrame) -> DataFrame:
     is_pct = header.endswith("(%)")
     period = F.trim(F.regexp_replace(header, r"\(%\)$", ""))
     fields = cells.where(F.col("field_no") > 1).select(
-        "sheet_id", "item_order", F.col("_item").alias("item"), period.alias("period"),
+        "sheet_id", "path", "item_order", F.col("_item").alias("item"), period.alias("period"),
         F.when(~is_pct, parse_currency(F.col("cell"))).alias("_amount"),
         F.when(is_pct, parse_percent(F.col("cell"))).alias("_pct"),
         (~is_pct).alias("_is_amount"))
-    out = fields.groupBy("sheet_id", "item_order", "item", "period").agg(
+    out = fields.groupBy("sheet_id", "path", "item_order", "item", "period").agg(
         F.max("_amount").cast(AMOUNT).alias("amount"), F.max("_pct").cast("int").alias("pct"),
         F.max(F.col("_is_amount").cast("int")).alias("_named"))
     # Only periods named by an amount field of the header are periods.
     return out.where(F.col("_named") == 1).drop("_named")
 
 
+def statement_to_long(files: DataFrame) -> DataFrame:
+    """Typed (sheet, item, period, amount, pct) rows from formatted statement files."""
+    return _long_rows(files).drop("path")
+
+
 def month_number(period: Column) -> Column:
     expr = F.lit(None).cast("int")
     for i, m in enumerate(MONTHS, start=1):
@@ -98,15 +107,14 @@ def month_name(month: Column) -> Column:
     return F.element_at(F.array(*[F.lit(m) for m in MONTHS]), month.cast("int"))
 
 
-def statement_entries(long_rows: DataFrame, files: DataFrame) -> DataFrame:
+def statement_entries(files: DataFrame) -> DataFrame:
     """Dated amounts of the six input items: the first day of each month column,
     in the year named by the four digits that start the file name."""
+    long_rows = _long_rows(files)
     year = F.regexp_extract(F.substring_index(F.col("path"), "/", -1), r"^([0-9]{4})", 1).cast("int")
-    years = files.where(F.col("line_no") == 1).select("sheet_id", year.alias("_year"))
     rows = long_rows.where(F.col("item").isin(*INPUT_ITEMS) & month_number(F.col("period")).isNotNull())
-    return rows.join(years, "sheet_id").select(
-        "sheet_id", "item", F.make_date(F.col("_year"), month_number(F.col("period")), F.lit(1))
-        .alias("date"), "amount")
+    return rows.select("sheet_id", "item", F.make_date(year, month_number(F.col("period")), F.lit(1))
+                       .alias("date"), "amount")
 
 
 def derive_subtotals(wide: DataFrame, keys: list[str], dtype: T.DataType) -> DataFrame:
