@@ -31,7 +31,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(available_jobs()))
+        for name in available_jobs():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:40s} {doc[0] if doc else ''}")
         return 0
     if args.job not in available_jobs() or not args.tables_dir or not args.output:
         parser.error("give a known JOB, a TABLES_DIR and an OUTPUT folder")
