@@ -31,20 +31,36 @@ def _run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _sorted_by_invoice(df: DataFrame, name: str) -> DataFrame:
+    """Materialise a static per-invoice table range-partitioned and sorted by invoice key,
+    so a key-range filter reads only the matching Parquet row groups."""
+    return materialize(df.repartitionByRange("NF01SEQUENCIA").sortWithinPartitions("NF01SEQUENCIA"),
+                       name)
+
+
+def _key_range(batch: DataFrame):
+    return batch.agg(F.min("NF01SEQUENCIA"), F.max("NF01SEQUENCIA")).first()
+
+
 def refresh_history_stream(spark: SparkSession, header_landing: str, static: ErpTables,
                            history_path: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Add the sales-fact rows of arriving invoice headers to the stored history.
 
     Lines, customers, products and reps are static.  The static lines are
-    collapsed to distinct rows once per run and materialised, so a
-    micro-batch only joins its headers to them.  A replayed micro-batch adds
+    collapsed to distinct rows once per run and stored sorted by invoice
+    key; invoice keys follow recording order, so each micro-batch reads only
+    the row groups of its own key range.  A replayed micro-batch adds
     nothing, because the refresh appends only rows not yet stored.
     """
-    copies = materialize(extract.line_copies(static.lines), "stream-line-copies")
+    copies = _sorted_by_invoice(extract.line_copies(static.lines), "stream-line-copies")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        lo, hi = _key_range(batch)
+        if lo is None:
+            return
         t = ErpTables(batch, static.lines, static.customers, static.products, static.reps)
-        rows = extract.extract_rows(t, copies=copies)
+        own = copies.where(F.col("NF01SEQUENCIA").between(lo, hi))
+        rows = extract.extract_rows(t, copies=own)
         refresh_history(spark, rows.select(*[c for c in rows.columns
                                              if c not in ("line_no", "raw_rows")]), history_path)
 
