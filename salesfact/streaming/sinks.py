@@ -14,7 +14,6 @@ from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesfact.operators.lineage import materialize
 
