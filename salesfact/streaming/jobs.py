@@ -84,6 +84,7 @@ def refresh_from_extract_files(spark: SparkSession, extract_landing: str, histor
 
 
 DAILY_SCHEMA = "DataVenda date, invoices bigint, units decimal(38,3), value decimal(38,5), year int"
+DELTA_SCHEMA = "DataVenda date, invoices bigint, units decimal(38,3), value decimal(38,5), batch_id long"
 
 
 def daily_sales_stream(spark: SparkSession, header_landing: str, static: ErpTables,
@@ -91,22 +92,40 @@ def daily_sales_stream(spark: SparkSession, header_landing: str, static: ErpTabl
     """Running per-day invoices, units and value, updated in place as headers arrive.
 
     Each arriving header is one invoice: it is joined to static per-invoice
-    line totals, so the only state is one running aggregate per sale day.
+    line totals, stored sorted by invoice key so that a micro-batch reads
+    only its own key range.  A micro-batch writes its per-day contribution
+    under its batch id (overwritten on replay), then recomputes the totals
+    of the days it touched from all contributions and rewrites just those
+    days in the totals table.  Late invoices simply touch older days.
     """
-    totals = materialize(extract.invoice_line_totals(extract.line_copies(static.lines)),
-                         "stream-invoice-totals")
-    headers = _file_stream(spark, header_landing, INVOICE_HEADERS, files_per_trigger)
-    inv = extract.invoice_totals(headers, static.customers, totals)
-    daily = inv.groupBy("DataVenda").agg(
-        F.count(F.lit(1)).alias("invoices"),
-        F.sum("units").cast("decimal(38,3)").alias("units"),
-        F.sum("value").cast("decimal(38,5)").alias("value"))
+    totals = _sorted_by_invoice(extract.invoice_line_totals(extract.line_copies(static.lines)),
+                                "stream-invoice-totals")
+    deltas_path = f"{totals_path}_contributions"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(spark, batch.withColumn("year", F.year("DataVenda")), totals_path,
+        lo, hi = _key_range(batch)
+        if lo is None:
+            return
+        own = totals.where(F.col("NF01SEQUENCIA").between(lo, hi))
+        inv = extract.invoice_totals(batch, static.customers, own)
+        delta = inv.groupBy("DataVenda").agg(
+            F.count(F.lit(1)).alias("invoices"),
+            F.sum("units").cast("decimal(38,3)").alias("units"),
+            F.sum("value").cast("decimal(38,5)").alias("value"))
+        delta.write.mode("overwrite").parquet(f"{deltas_path}/batch_id={batch_id}")
+        days = spark.read.parquet(f"{deltas_path}/batch_id={batch_id}").select("DataVenda").distinct()
+        all_deltas = spark.read.schema(DELTA_SCHEMA).parquet(deltas_path).where(
+            F.col("batch_id") <= batch_id)
+        touched = all_deltas.join(F.broadcast(days), "DataVenda", "left_semi")
+        recomputed = touched.groupBy("DataVenda").agg(
+            F.sum("invoices").cast("bigint").alias("invoices"),
+            F.sum("units").cast("decimal(38,3)").alias("units"),
+            F.sum("value").cast("decimal(38,5)").alias("value"))
+        upsert_partitions(spark, recomputed.withColumn("year", F.year("DataVenda")), totals_path,
                           ["DataVenda"], ["year"])
 
-    _run(daily.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    stream = _file_stream(spark, header_landing, INVOICE_HEADERS, files_per_trigger)
+    _run(stream.writeStream.foreachBatch(apply), checkpoint)
 
 
 def daily_sales_table(spark: SparkSession, totals_path: str) -> DataFrame:
