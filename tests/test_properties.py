@@ -39,3 +39,30 @@ def test_brazilian_decimal_text_round_trip(spark, values):
                     brazil.br_decimal_is_valid(F.col("t")).alias("ok")).collect()
     for r in out:
         assert r["ok"] and r["b"] == r["a"]
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.sets(st.sampled_from([100, 101, 102, 108]), min_size=1),
+       st.sets(st.sampled_from([100, 101, 102, 108]), min_size=1))
+def test_refresh_order_does_not_matter(spark, first, second):
+    import datetime as dt
+    from salesfact.plans import extract, refresh
+    from salesfact.session import work_dir
+    from salesfact.sources import history
+    from tests import golden
+
+    t = golden.golden_tables(spark)
+    jan = (dt.date(2024, 1, 1), dt.date(2024, 1, 31))
+
+    def batch(keys):
+        sub = extract.ErpTables(t.headers.where(F.col("NF01SEQUENCIA").isin(*keys)), t.lines,
+                                t.customers, t.products, t.reps)
+        return extract.sales_extract(sub, *jan, ordered=False)
+
+    results = []
+    for order in ([first, second], [second, first], [first | second]):
+        path = work_dir(spark, "prop-history")
+        for keys in order:
+            refresh.refresh_history(spark, batch(sorted(keys)), path)
+        results.append(sorted(history.history_or_empty(spark, path).collect(), key=str))
+    assert results[0] == results[1] == results[2]
