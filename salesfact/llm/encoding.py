@@ -18,8 +18,10 @@ from itertools import chain
 from tokenizers import Tokenizer
 
 # Chunks of one cache, about 250 bytes each, and their characters.
-CACHED_CHUNKS = 400_000
-CACHED_CHARS = 25_000_000
+CACHED_CHUNKS = 700_000
+CACHED_CHARS = 40_000_000
+# Characters whose chunks are looked up together; the texts repeat many of them.
+BATCH_CHARS = 4_000_000
 
 # A word before a space, comma, full stop or the end; such a mark alone; anything else visible.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -46,30 +48,39 @@ class ChunkEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._lowers = self._tokenizer.encode("Éa B").ids == self._tokenizer.encode("éa b").ids
         self._ids: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._held = 0
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
-        out = []
-        for first in range(0, len(texts), 128):
-            cut = [chunks_of(text) if text else [] for text in texts[first:first + 128]]
-            ids = self._ids_of(set(chain.from_iterable(cut)))
-            out.extend(b"".join(map(ids.__getitem__, chunks)) for chunks in cut)
+        out, cut, size = [], [], 0
+        for text in texts:
+            cut.append(chunks_of(self._lowered(text)) if text else [])
+            size += len(text or "")
+            if size >= BATCH_CHARS or len(out) + len(cut) == len(texts):
+                ids = self._ids_of(set(chain.from_iterable(cut)))
+                out.extend(b"".join(map(ids.__getitem__, chunks)) for chunks in cut)
+                cut, size = [], 0
         return out
 
+    def _lowered(self, text: str) -> str:
+        """Lower case ahead of a tokenizer that does the same, so that more chunks are alike.
+
+        A capital sigma depends on its neighbours in Python only, and "<" may begin a special token.
+        """
+        return text.lower() if self._lowers and "Σ" not in text and "<" not in text else text
+
     def _ids_of(self, chunks: set[str]) -> dict[str, bytes]:
-        held, older, out, new = self._ids, self._older, {}, []
-        for chunk in chunks:
-            ids = held.get(chunk)
+        held, older, new = self._ids, self._older, []
+        out = dict(zip(chunks, map(held.get, chunks)))
+        for chunk in [chunk for chunk, ids in out.items() if ids is None]:
+            ids = older.get(chunk)
             if ids is None:
-                ids = older.get(chunk)
-                if ids is None:
-                    new.append(chunk)
-                    continue
-                held[chunk] = ids
-            out[chunk] = ids
+                new.append(chunk)
+            else:
+                out[chunk] = held[chunk] = ids
         for at in range(0, len(new), 4096):
             some = new[at:at + 4096]
             for chunk, found in zip(some, self._tokenizer.encode_batch_fast(

@@ -69,8 +69,8 @@ def write_ids(documents: DataFrame, tokenizer: str, path: str, end_id: int = 0)
         waiting, size, start, kind = [], 0, 0, None
         for batch in batches:
             kind = batch.column(0).type
-            for first in range(0, batch.num_rows, 512):
-                rows = batch.slice(first, 512)
+            for first in range(0, batch.num_rows, 2048):
+                rows = batch.slice(first, 2048)
                 for doc_id, ids in zip(rows.column(0).to_pylist(),
                                        encoder.encode(rows.column(1).to_pylist())):
                     ids = np.frombuffer(ids + end, "<u4")
