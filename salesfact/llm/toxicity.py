@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesfact.operators.lineage import materialize
+
 # Labelled documents that a model is fitted on at most, chosen by a hash of their id.
 TRAINING_ROWS = 12_000
 # Terms that may stand for one another in a sentence, by kind of group.
@@ -82,32 +84,33 @@ def _rows(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
             np.repeat(np.arange(len(lists)), [len(x) for x in lists]))
 
 
-def association(with_feature: np.ndarray, toxic_with: np.ndarray, rows: int, toxic: float
-                ) -> np.ndarray:
-    """Chi-square of having a feature and being toxic, from counts of texts."""
-    expected = with_feature * (toxic / rows)
-    spread = expected * (1 - toxic / rows) * (1 - with_feature / rows)
-    return np.where(spread > 0, (toxic_with - expected) ** 2 / np.maximum(spread, 1e-12), 0.0)
+def telling_features(described: DataFrame) -> list[int]:
+    """Features of at least three texts of (features, toxic) that clearly go with one label."""
+    rows, toxic = described.agg(F.count("*"), F.sum("toxic")).first()
+    share = (toxic or 0) / max(rows, 1)
+    counted = (described.select("toxic", F.explode("features").alias("feature"))
+               .groupBy("feature").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")))
+    # Chi-square: the squared difference from the expected count over its spread.
+    expected = F.col("n") * share
+    spread = expected * (1 - share) * (1 - F.col("n") / max(rows, 1))
+    telling = counted.where((F.col("n") >= 3) & (spread > 0) & (
+        F.pow(F.col("toxic") - expected, 2) >= LEAST_ASSOCIATION * spread))
+    return sorted(row.feature for row in telling.select("feature").collect())
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, swapped: list[np.ndarray],
+def fit(texts: list[np.ndarray], toxic: np.ndarray, swapped: list[np.ndarray | None],
         fairness: float = 1.0, decay: float = 1e-5, steps: int = 300) -> ToxicityModel:
     """Fit by gradient steps on logistic loss, weight decay and squared score changes.
 
-    ``swapped`` holds the features of each text after its identity terms were swapped, or
-    nothing where it has none.  Features without a clear association with the label, and those
-    of fewer than three texts, are not learned.
+    ``swapped`` holds the features of each text after its identity terms were swapped, or None
+    where it has no such term.
     """
     terms = [(term, other) for term, other in _SWAP.items()]
     # Every term is also compared with its counterpart alone, however rare it is in the texts.
     alone = [(np.array(word_features(a)), np.array(word_features(b))) for a, b in terms]
-    pairs = alone + [(a, b) for a, b in zip(texts, swapped) if len(b)]
+    pairs = alone + [(a, b) for a, b in zip(texts, swapped) if b is not None]
     feature, row = _rows(texts)
-    names, column, count = np.unique(feature, return_inverse=True, return_counts=True)
-    used = (count >= 3) & (association(count, np.bincount(column, toxic[row], len(names)),
-                                       len(texts), toxic.sum()) >= LEAST_ASSOCIATION)
-    place = np.cumsum(used) - 1
-    row, column, names = row[used[column]], place[column[used[column]]], names[used]
+    names, column = np.unique(feature, return_inverse=True)
     left, right = _rows([a for a, _ in pairs]), _rows([b for _, b in pairs])
     sides = []
     for (ids, at), sign in ((left, -1.0), (right, 1.0)):
@@ -162,14 +165,20 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
                 ["doc_id", "toxic", "features", "swapped"])
 
     key = documents.schema["doc_id"].dataType.simpleString()
-    sample = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-              .select("doc_id", "toxic", "text")
-              .mapInArrow(describe, f"doc_id {key}, toxic int, features array<long>, "
-                                    "swapped array<long>").toPandas()
+    described = materialize(
+        documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        .select("doc_id", "toxic", "text")
+        .mapInArrow(describe, f"doc_id {key}, toxic int, features array<long>, "
+                              "swapped array<long>"), "labelled-texts")
+    known = F.array(*map(F.lit, telling_features(described))).cast("array<long>")
+    sample = (described.select("doc_id", "toxic", F.array_intersect("features", known).alias("own"),
+                               F.array_intersect("swapped", known).alias("other"),
+                               (F.size("swapped") > 0).alias("named")).toPandas()
               .sort_values(["doc_id", "toxic"], kind="stable"))
     if sample.empty:
         return ToxicityModel({}, 0.0)
-    return fit(list(sample.features), sample.toxic.to_numpy(float), list(sample.swapped))
+    swapped = [other if named else None for other, named in zip(sample.other, sample.named)]
+    return fit(list(sample.own), sample.toxic.to_numpy(float), swapped)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
