@@ -18,7 +18,7 @@ from itertools import chain
 from tokenizers import Tokenizer
 
 # Chunks of one cache, about 250 bytes each, and their characters.
-CACHED_CHUNKS = 900_000
+CACHED_CHUNKS = 800_000
 CACHED_CHARS = 40_000_000
 # Characters whose chunks are looked up together; the texts repeat many of them.
 BATCH_CHARS = 6_000_000

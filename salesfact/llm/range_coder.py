@@ -29,10 +29,12 @@ _LENGTH = np.zeros(MAX_ID + 1, np.int64)
 for _bits in range(16):
     _LENGTH[1 << _bits:] += 1
 _LOWER = np.maximum(np.arange(_EVENTS) - 3, 0).astype(np.uint64)    # lower bits after an event
+_EVENT_OF = 2 + _LENGTH
 _LEAST = np.where(np.arange(_EVENTS) > 2, 1 << np.maximum(np.arange(_EVENTS) - 3, 0), 0)
 
 
 _HELD = 2 * np.minimum(np.arange(_EVENTS), 2)
+_LOWER_OF = (np.arange(MAX_ID + 1) - _LEAST[_EVENT_OF]).astype(np.uint64)
 
 
 class _Model:
@@ -96,18 +98,17 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     lengths = np.array([len(b) for b in blocks], np.int64)
     order, live = _side_by_side(lengths)
     n = len(blocks)
-    ids = np.zeros((len(live) + 2, n), np.int64)
+    ids = np.zeros((len(live), n), np.uint16)
     for lane, block in enumerate(order):
-        ids[2:2 + lengths[block], lane] = blocks[block]
-    magnitude = 2 + _LENGTH[ids[2:]]
-    lower = (ids[2:] - _LEAST[magnitude]).astype(np.uint64)
+        ids[:lengths[block], lane] = blocks[block]
+    before = earlier = np.zeros(n, np.int64)
     model = _Model(n)
     low, width = np.zeros(n, np.uint64), np.full(n, 1 << 2 * _WORD, np.uint64)
-    words, used = np.zeros((n, len(live) + 4), np.uint64), np.ones(n, np.int64)
+    words, used = np.zeros((n, len(live) + 4), np.uint32), np.ones(n, np.int64)
     for step, count in enumerate(live.tolist()):
-        now = ids[step + 2, :count]
-        second, first = model.predict(ids[step + 1, :count], ids[step, :count])
-        event = magnitude[step, :count].copy()
+        now = ids[step, :count].astype(np.int64)
+        second, first = model.predict(before[:count], earlier[:count])
+        event = _EVENT_OF.take(now)
         event[first == now] = 1
         event[second == now] = 0
         place = model.row * (_EVENTS + 1) + event
@@ -117,10 +118,10 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
         a += start * w
         w *= end - start
         w >>= _LOWER.take(event)
-        a += np.where(event > 1, lower[step, :count], _U(0)) * w
+        a += np.where(event > 1, _LOWER_OF.take(now), _U(0)) * w
         over = np.flatnonzero(a >> _U(2 * _WORD))
         # A carry goes to the last word written; what it may set off there is settled at the end.
-        words[over, used[over] - 1] += _U(1)
+        words[over, used[over] - 1] += np.uint32(1)
         a[over] -= _U(1 << 2 * _WORD)
         full = np.flatnonzero(w < _U(1 << _WORD))
         words[full, used[full]] = a[full] >> _U(_WORD)
@@ -128,14 +129,15 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
         a[full] = (a[full] & _WORD_MASK) << _U(_WORD)
         w[full] <<= _U(_WORD)
         model.learn(now, event)
+        before, earlier = now, before
     lanes = np.arange(n)
     words[lanes, used], words[lanes, used + 1] = low >> _U(_WORD), low & _WORD_MASK
-    while (carry := words >> _U(_WORD)).any():
-        words &= _WORD_MASK
+    while (carry := words >> np.uint32(_WORD)).any():
+        words &= np.uint32(_WORD_MASK)
         words[:, :-1] += carry[:, 1:]
     out: list[bytes] = [b""] * n
     for lane, block in enumerate(order):
-        own = words[lane, 1:used[lane] + 2]
+        own = words[lane, 1:used[lane] + 2].astype(np.uint64)
         own = np.append(own, np.zeros(len(own) % 2, np.uint64))
         pairs = (own[::2] << _U(_WORD) | own[1::2]).astype(">u8")
         out[block] = pairs.view(np.uint8).reshape(-1, 8)[:, 1:].tobytes()
@@ -147,7 +149,7 @@ def decode_blocks(codes: list[bytes], lengths: list[int]) -> list[np.ndarray]:
     size = np.array(lengths, np.int64)
     order, live = _side_by_side(size)
     n = len(codes)
-    words = np.zeros((n, 2 * max([len(c) // 7 for c in codes], default=0) + 2), np.uint64)
+    words = np.zeros((n, 2 * max([len(c) // 7 for c in codes], default=0) + 2), np.uint32)
     for lane, block in enumerate(order):
         pairs = np.zeros((len(codes[block]) // 7, 8), np.uint8)
         pairs[:, 1:] = np.frombuffer(codes[block], np.uint8).reshape(-1, 7)
@@ -155,11 +157,12 @@ def decode_blocks(codes: list[bytes], lengths: list[int]) -> list[np.ndarray]:
         words[lane, :2 * len(pairs):2] = pairs >> _U(_WORD)
         words[lane, 1:2 * len(pairs):2] = pairs & _WORD_MASK
     model = _Model(n)
-    ids = np.zeros((len(live) + 2, n), np.int64)
-    value = words[:, 0] << _U(_WORD) | words[:, 1]
+    ids = np.zeros((len(live), n), np.uint16)
+    before = earlier = np.zeros(n, np.int64)
+    value = words[:, 0].astype(np.uint64) << _U(_WORD) | words[:, 1]
     width, used = np.full(n, 1 << 2 * _WORD, np.uint64), np.full(n, 2)
     for step, count in enumerate(live.tolist()):
-        second, first = model.predict(ids[step + 1, :count], ids[step, :count])
+        second, first = model.predict(before[:count], earlier[:count])
         v, w = value[:count], width[:count]
         w >>= _U(_SCALE)
         event = (model.ends.take(model.row, 0) <= (v // w).astype(np.uint16)[:, None]).sum(1)
@@ -177,11 +180,12 @@ def decode_blocks(codes: list[bytes], lengths: list[int]) -> list[np.ndarray]:
         v[full] = v[full] << _U(_WORD) | words[full, used[full]]
         used[full] += 1
         w[full] <<= _U(_WORD)
-        ids[step + 2, :count] = now
+        ids[step, :count] = now
         model.learn(now, event)
+        before, earlier = now, before
     out: list[np.ndarray] = [ids[:0, 0]] * n if n else []
     for lane, block in enumerate(order):
-        out[block] = ids[2:2 + size[block], lane].astype("<u4")
+        out[block] = ids[:size[block], lane].astype("<u4")
     return out
 
 
