@@ -40,7 +40,7 @@ _SWAP = {term: terms[(n + 1) % len(terms)] for terms in map(str.split, IDENTITY_
 # several hundred thousand features.
 LEAST_ASSOCIATION = 20.0
 # Words whose known features a worker keeps.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 
 def word_features(word: str) -> tuple[int, ...]:
