@@ -2,6 +2,10 @@
 
     python -m salesfact JOB TABLES_DIR OUTPUT [--format parquet|csv] [--master URL]
 
+    python -m salesfact refresh TABLES_DIR HISTORY [--start DATE] [--end DATE]
+
+``refresh`` adds the sales of a period, by default from 2023-01-01 to today, to the
+history stored at ``HISTORY`` and keeps a log beside it; it can be repeated at any time.
 ``JOB`` is a function name of ``salesfact.jobs`` (``python -m salesfact --list``
 prints them).  Jobs that store intermediate tables use ``spark.checkpoint.dir``.
 """
@@ -9,11 +13,16 @@ prints them).  Jobs that store intermediate tables use ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
 from salesfact import jobs
+from salesfact.operators.filters import validate_period
+from salesfact.plans.extract import sales_extract
+from salesfact.plans.refresh import refresh_history
 from salesfact.session import build_session
+from salesfact.sources.tables import ErpTables
 
 
 def available_jobs() -> list[str]:
@@ -28,6 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", default=None)
+    parser.add_argument("--start", type=dt.date.fromisoformat, default=dt.date(2023, 1, 1))
+    parser.add_argument("--end", type=dt.date.fromisoformat, default=dt.date.today())
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -35,6 +46,14 @@ def main(argv: list[str] | None = None) -> int:
             doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
             print(f"{name:40s} {doc[0] if doc else ''}")
         return 0
+    if args.job == "refresh" and args.output:
+        validate_period(args.start, args.end)
+        spark = build_session(args.master)
+        batch = sales_extract(ErpTables.load(spark, args.tables_dir), args.start, args.end,
+                              ordered=False)
+        added = refresh_history(spark, batch, args.output, f"{args.output.rstrip('/')}_log")
+        print(f"{added} rows added")
+        return 0
     if args.job not in available_jobs() or not args.tables_dir or not args.output:
         parser.error("give a known JOB, a TABLES_DIR and an OUTPUT folder")
     spark = build_session(args.master)

@@ -15,22 +15,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-_broadcast_decisions: dict[tuple[int, int], bool] = {}
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The count of a projected Parquet lookup is answered from file metadata,
-    so the check is cheap, and it is remembered per logical plan; past the
-    bound the hint is not given and the planner picks a shuffled join.
+    The rows are counted on every call, up to the bound only, so a table that
+    has grown is noticed; past the bound the hint is not given and the planner
+    picks a shuffled join.
     """
-    key = (df.semanticHash(), max_rows)
-    small = _broadcast_decisions.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _broadcast_decisions[key] = small
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def join_invoice_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:

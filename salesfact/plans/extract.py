@@ -68,6 +68,19 @@ def kept_headers(headers: DataFrame, customers: DataFrame, start=None, end=None,
     return join_customers(h, c)
 
 
+def lines_of_period(tables: ErpTables, start=None, end=None) -> DataFrame:
+    """Lines between the smallest and largest invoice key of a period.
+
+    Keys follow the order of recording, so the range reaches the scan and
+    skips most of the table; it may hold lines of other invoices too.
+    """
+    if start is None and end is None:
+        return tables.lines
+    key = F.col("NF01SEQUENCIA")
+    low, high = period_filter(tables.headers, start, end).agg(F.min(key), F.max(key)).first()
+    return tables.lines.where(F.lit(False) if low is None else key.between(low, high))
+
+
 def sale_type_filter_headers(headers: DataFrame) -> DataFrame:
     return headers.where(sale_type_condition())
 
@@ -82,7 +95,8 @@ def extract_rows(tables: ErpTables, start=None, end=None, copies: DataFrame | No
     """
     validate_period(start, end)
     hc = kept_headers(tables.headers, tables.customers, start, end)
-    copies = line_copies(tables.lines) if copies is None else copies
+    if copies is None:
+        copies = line_copies(lines_of_period(tables, start, end))
     lines = copies.withColumnRenamed("REPRCODIGO", "line_rep")
     # Invoices with open lines: an inner join, which adaptive execution can split when
     # one invoice holds a large share of the lines.

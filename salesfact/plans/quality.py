@@ -189,7 +189,8 @@ def validate_erp_tables(spark: SparkSession, headers: DataFrame, lines: DataFram
     """Write offending rows to a quarantine table and report counts from it."""
     records = validation_records(headers, lines, customers, products, reps)
     records.write.mode("overwrite").partitionBy("table_name", "rule").parquet(quarantine_path)
-    return validation_counts(spark, spark.read.parquet(quarantine_path))
+    # Clean tables leave no files to take a schema from.
+    return validation_counts(spark, spark.read.schema(records.schema).parquet(quarantine_path))
 
 
 LEDGER_COLUMNS = ["ID", "COD", "DATA", "VALOR", "HISTORICO"]

@@ -166,26 +166,38 @@ def late_invoice_stream(spark: SparkSession, header_landing: str, flagged_path:
 
     The mark of a header is the greatest sale date among headers recorded
     strictly earlier.  It is carried between micro-batches in a small table
-    keyed by batch id, and flagged rows go to a side table partitioned by
+    keyed by batch id, with the latest recording time and the mark before it,
+    since the next micro-batch may begin with headers recorded at that time, and flagged rows go to a side table partitioned by
     batch id; both are overwritten per batch id, so a replay is harmless.
     """
+    state = "mark date, recorded timestamp_ntz, mark_before date"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        marks = read_or_none(spark, marks_path, "batch_id long, mark date")
-        prev = None
+        marks = read_or_none(spark, marks_path, f"batch_id long, {state}")
+        prev = latest = earlier = None
         if marks is not None:
-            prev = marks.where(F.col("batch_id") < batch_id).agg(F.max("mark")).first()[0]
+            last = marks.where(F.col("batch_id") < batch_id).agg(
+                F.max_by(F.struct("mark", "recorded", "mark_before"), "batch_id")).first()[0]
+            prev, latest, earlier = last or (None, None, None)
         # Recording times are local wall-clock values; they are ordered as such.
         rows = batch.select("NF01SEQUENCIA", "NF01DATA", "NF01GRAVACAO")
         rows = running_max_before(rows, "NF01GRAVACAO", "NF01DATA", "_within")
-        mark = F.greatest(F.col("_within"), F.lit(prev).cast("date"))
+        known = F.when(F.col("NF01GRAVACAO") > F.lit(latest), F.lit(prev).cast("date")).otherwise(
+            F.lit(earlier).cast("date"))
+        mark = F.greatest(F.col("_within"), known)
         out = rows.withColumn("mark", mark).where(
             F.col("NF01DATA") < F.date_sub(F.col("mark"), lag_days))
         out = out.select("NF01SEQUENCIA", "NF01DATA", "NF01GRAVACAO", "mark",
                          F.datediff("mark", "NF01DATA").cast("int").alias("behind_days"))
         out.write.mode("overwrite").parquet(f"{flagged_path}/batch_id={batch_id}")
-        top = batch.agg(F.max("NF01DATA")).first()[0]
+        top, newest = batch.agg(F.max("NF01DATA"), F.max("NF01GRAVACAO")).first()
         best = max([d for d in (prev, top) if d is not None], default=None)
-        spark.createDataFrame([(best,)], "mark date").write.mode("overwrite").parquet(
+        if newest is not None and (latest is None or newest >= latest):
+            before = batch.where(F.col("NF01GRAVACAO") < F.lit(newest)).agg(F.max("NF01DATA")).first()[0]
+            known = prev if latest is not None and newest > latest else earlier
+            earlier = max([d for d in (known, before) if d is not None], default=None)
+            latest = newest
+        spark.createDataFrame([(best, latest, earlier)], state).write.mode("overwrite").parquet(
             f"{marks_path}/batch_id={batch_id}")
 
     stream = _file_stream(spark, header_landing, INVOICE_HEADERS, files_per_trigger)
