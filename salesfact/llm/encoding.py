@@ -18,10 +18,10 @@ from itertools import chain
 from tokenizers import Tokenizer
 
 # Chunks of one cache, about 250 bytes each, and their characters.
-CACHED_CHUNKS = 700_000
-CACHED_CHARS = 40_000_000
+CACHED_CHUNKS = 350_000
+CACHED_CHARS = 20_000_000
 # Characters whose chunks are looked up together; the texts repeat many of them.
-BATCH_CHARS = 6_000_000
+BATCH_CHARS = 4_000_000
 
 # A word before a space, comma, full stop or the end; such a mark alone; anything else visible.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
