@@ -23,20 +23,25 @@ CACHED_CHARS = 20_000_000
 # Characters whose chunks are looked up together; the texts repeat many of them.
 BATCH_CHARS = 4_000_000
 
-# A word before a space, comma, full stop or the end; such a mark alone; anything else visible.
+# A word of letters up to white space, an ASCII digit or mark, or the end.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PLAIN = re.compile(rf"[ \n]?[{_LETTERS}]+(?![^\s,.])|(?<=[{_LETTERS}])[,.](?!\S)|[ \n]?\S+")
+_WORD = rf"[{_LETTERS}]+(?![^\s!-@\[-`{{-~])"
+_SPACED = re.compile(rf"[ \n]?{_WORD}|[ \n]?\S+")
+_VISIBLE = re.compile(rf"{_WORD}|\S+")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?=[ \n])")
 
 
-def chunks_of(text: str) -> list[str]:
+def chunks_of(text: str, spaces: bool = True) -> list[str]:
     """Cut where a token always ends: before a space that follows a visible character, and
-    between a word and its comma or full stop.
+    between a word and the digit or mark behind it.
 
     Vocabularies that keep white space join at most the last space of a run to the next word.
+    For others, without ``spaces``, the chunks leave plain spaces and line breaks out.
     """
-    chunks = _PLAIN.findall(text)
-    return chunks if sum(map(len, chunks)) == len(text) else _BEFORE_SPACE.split(text)
+    chunks = (_SPACED if spaces else _VISIBLE).findall(text)
+    left_out = 0 if spaces else text.count(" ") + text.count("\n")
+    whole = sum(map(len, chunks)) + left_out == len(text)
+    return chunks if whole else _BEFORE_SPACE.split(text)
 
 
 class ChunkEncoder:
@@ -49,6 +54,7 @@ class ChunkEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._lowers = self._tokenizer.encode("Éa B").ids == self._tokenizer.encode("éa b").ids
+        self._spaces = self._tokenizer.encode(" a \n b\n").ids != self._tokenizer.encode("a b").ids
         self._ids: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._held = 0
@@ -57,7 +63,7 @@ class ChunkEncoder:
         """Ids of each text; a null text has none."""
         out, cut, size = [], [], 0
         for text in texts:
-            cut.append(chunks_of(self._lowered(text)) if text else [])
+            cut.append(chunks_of(self._lowered(text), self._spaces) if text else [])
             size += len(text or "")
             if size >= BATCH_CHARS or len(out) + len(cut) == len(texts):
                 ids = self._ids_of(set(chain.from_iterable(cut)))
@@ -68,9 +74,10 @@ class ChunkEncoder:
     def _lowered(self, text: str) -> str:
         """Lower case ahead of a tokenizer that does the same, so that more chunks are alike.
 
-        A capital sigma depends on its neighbours in Python only, and "<" may begin a special token.
+        A capital sigma depends on its neighbours in Python only, a dotted capital I becomes two
+        characters that marks behind it would reorder, and "<" may begin a special token.
         """
-        return text.lower() if self._lowers and "Σ" not in text and "<" not in text else text
+        return text.lower() if self._lowers and not any(map(text.count, "<Σİ")) else text
 
     def _ids_of(self, chunks: set[str]) -> dict[str, bytes]:
         held, older, new = self._ids, self._older, []
@@ -81,8 +88,8 @@ class ChunkEncoder:
                 new.append(chunk)
             else:
                 out[chunk] = held[chunk] = ids
-        for at in range(0, len(new), 4096):
-            some = new[at:at + 4096]
+        for at in range(0, len(new), 64):   # small batches stay in the processor's cache
+            some = new[at:at + 64]
             for chunk, found in zip(some, self._tokenizer.encode_batch_fast(
                     some, add_special_tokens=False)):
                 out[chunk] = held[chunk] = array("I", found.ids).tobytes()
