@@ -384,8 +384,9 @@ def _run_refreshes(spark, tables_dir, runs=REFRESH_RUNS):
 
 
 def history_or_empty(spark, tables_dir):
-    """The stored history at a path nothing has written yet: the empty typed table."""
-    return history.history_or_empty(spark, work_dir(spark, "history") + "/sales_history")
+    """The history opened before anything is stored, together with it after the refresh runs."""
+    missing = history.history_or_empty(spark, work_dir(spark, "history") + "/sales_history")
+    return missing.unionByName(sales_history_refresh(spark, tables_dir))
 
 
 def sales_history_refresh(spark, tables_dir):
@@ -422,6 +423,18 @@ def sales_history_csv_export(spark, tables_dir):
     return history_csv.read_history_csv(spark, path)
 
 
+def product_margin_by_rep_group(spark, tables_dir):
+    """Monthly gross margin per rep group, sales without a unit cost set apart."""
+    costs, members, groups = (read_table(spark, tables_dir, name)
+                              for name in ("product_costs", "rep_group_map", "rep_groups"))
+    return finance.product_margin_by_rep_group(_rows(spark, tables_dir), costs, members, groups)
+
+
+def sales_change_by_cause(spark, tables_dir):
+    """Each product's yearly change in sales value by volume, price and range."""
+    return reports.sales_change_by_cause(_rows(spark, tables_dir))
+
+
 # --- sketches and baskets ---------------------------------------------------------------------
 
 def approx_distinct_customers_by_month(spark, tables_dir):
@@ -466,6 +479,11 @@ def customer_segments(spark, tables_dir):
     return models.customer_segments(_rows(spark, tables_dir))
 
 
+def customer_lifetime_value(spark, tables_dir):
+    """Expected value of each customer's purchases in the coming year."""
+    return models.customer_lifetime_value(_rows(spark, tables_dir))
+
+
 def customer_churn_model(spark, tables_dir):
     """Probability that each customer buys nothing in the next ninety days."""
     return models.customer_churn_model(_rows(spark, tables_dir))

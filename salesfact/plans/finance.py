@@ -140,6 +140,33 @@ def sales_by_rep_group(rows: DataFrame, rep_group_map: DataFrame, rep_groups: Da
         F.sum("units").cast(UNITS).alias("units"), F.sum("value").cast(VALUE).alias("value"))
 
 
+def product_margin_by_rep_group(rows: DataFrame, costs: DataFrame, rep_group_map: DataFrame,
+                                rep_groups: DataFrame) -> DataFrame:
+    """Monthly gross margin per rep group; sales without a unit cost are set apart.
+
+    Reps without a group share a NULL group.  Cost and margin are NULL where a group
+    sold nothing with a known cost in the month.
+    """
+    sales = rows.groupBy("ANOVENDA", "MESVENDA", F.col("CodVendedor").alias("_seller"), "CODPRODUTO").agg(
+        F.sum("UNI").cast(UNITS).alias("_units"), F.sum("VALOR").alias("_value"))
+    groups = bounded_broadcast(rep_group_map.select(F.col("CODVENDEDOR").alias("_rep"), "COD_GRUPO"),
+                               1_000_000)
+    labels = bounded_broadcast(rep_groups.select(F.col("CODGRUPO").alias("_grp"), "GRUPO"), 1_000_000)
+    monthly = (sales.join(_unit_costs(costs), F.col("CODPRODUTO") == F.col("_code"), "left")
+               .join(groups, F.col("_seller") == F.col("_rep"), "left")
+               .groupBy("ANOVENDA", "MESVENDA", "COD_GRUPO").agg(
+                   F.sum("_value").cast(VALUE).alias("value"),
+                   F.sum(F.when(F.col("unit_cost").isNull(), F.col("_value")).otherwise(0))
+                   .cast(VALUE).alias("unpriced_value"),
+                   F.sum(F.col("_units") * F.col("unit_cost")).cast(COST).alias("cost")))
+    priced = F.col("value") - F.col("unpriced_value")
+    return (monthly.join(labels, F.col("COD_GRUPO") == F.col("_grp"), "left")
+            .withColumn("margin", (priced - F.col("cost")).cast(COST))
+            .select("ANOVENDA", "MESVENDA", "COD_GRUPO", "GRUPO", "value", "unpriced_value", "cost",
+                    "margin", F.try_divide(100 * F.col("margin").cast("double"), priced.cast("double"))
+                    .alias("margin_pct")))
+
+
 def income_statement_from_sales(rows: DataFrame, costs: DataFrame, ledger: DataFrame,
                                 accounts: DataFrame) -> DataFrame:
     """The company's monthly statement: revenue and taxes from sales, cost from unit

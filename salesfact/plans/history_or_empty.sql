@@ -1,2 +1,2 @@
--- No history yet: no rows, the fact's columns.
-SELECT * FROM (SELECT DISTINCT * EXCLUDE (line_no, raw_rows) FROM ({{_sales_fact_rows}}) f) d WHERE false
+-- Nothing before the first refresh, and the stored history after the refresh runs.
+SELECT * FROM ({{sales_history_refresh}}) h

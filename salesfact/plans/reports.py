@@ -191,3 +191,31 @@ def delivery_lead_time(kept: DataFrame) -> DataFrame:
         "year", "month", F.col("invoices").cast("bigint"), F.col("min_days").cast("int"),
         F.col("max_days").cast("int"), "avg_days", F.col("median_days").cast("int"),
         F.col("early").cast("bigint"))
+
+
+def sales_change_by_cause(rows: DataFrame) -> DataFrame:
+    """Each product's yearly change in value, split into volume, price and range effects.
+
+    The volume effect values the change in units at last year's average price and the
+    price effect is the rest.  Without units in both years no price can be compared, and
+    the whole change is a range effect: the product came or went.
+    """
+    yearly = rows.groupBy("CODPRODUTO", "ANOVENDA").agg(F.sum("VALOR").alias("v"), F.sum("UNI").alias("u"))
+    span = F.broadcast(yearly.agg(F.min("ANOVENDA").alias("_first"), F.max("ANOVENDA").alias("_last")))
+    none = F.lit(0)
+    this = yearly.select("CODPRODUTO", "ANOVENDA", "v", "u", none.alias("pv"), none.alias("pu"))
+    before = yearly.select("CODPRODUTO", (F.col("ANOVENDA") + 1).alias("ANOVENDA"), none.alias("v"),
+                           none.alias("u"), F.col("v").alias("pv"), F.col("u").alias("pu"))
+    both = this.unionByName(before).groupBy("CODPRODUTO", "ANOVENDA").agg(
+        F.sum("v").cast(VALUE).alias("value"), F.sum("pv").cast(VALUE).alias("prev_value"),
+        F.sum("u").cast(UNITS).alias("units"), F.sum("pu").cast(UNITS).alias("prev_units"))
+    # One row holds the first and last year of all sales.
+    both = both.join(span, (F.col("ANOVENDA") > F.col("_first")) & (F.col("ANOVENDA") <= F.col("_last")))
+    comparable = (F.col("units") > 0) & (F.col("prev_units") > 0)
+    change = (F.col("value") - F.col("prev_value")).cast("double")
+    volume = ((F.col("units") - F.col("prev_units")).cast("double") * F.col("prev_value").cast("double")
+              / F.col("prev_units").cast("double"))
+    effects = {"volume_effect": F.when(comparable, volume), "price_effect": F.when(comparable, change - volume),
+               "range_effect": F.when(~comparable, change)}
+    return both.select("CODPRODUTO", "ANOVENDA", "value", "prev_value", "units", "prev_units",
+                       *[F.round(F.coalesce(e, F.lit(0.0)), 5).alias(name) for name, e in effects.items()])

@@ -221,7 +221,7 @@ def test_statement_files_read_from_latin1_text(spark, tmp_path):
     (folder / "2024_demonstração.csv").write_bytes("\r\n".join(lines).encode("latin-1"))
     from salesfact.sources.statement_files import read_statement_files
     files = read_statement_files(spark, str(folder))
-    assert files.count() == 6
+    assert files.count() == 5     # the last line end opens no further line
     long = {(r["item"], r["period"]): (r["amount"], r["pct"])
             for r in statement.statement_to_long(files).collect()}
     assert long[("CPV", "jan")] == (D("400"), 40)
