@@ -13,35 +13,45 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-# Chunks of one cache, about 250 bytes each, and their characters.
+# Chunks of one cache, about 250 bytes each, and their bytes.
 CACHED_CHUNKS = 350_000
-CACHED_CHARS = 20_000_000
+CACHED_BYTES = 20_000_000
 # Characters whose chunks are looked up together; the texts repeat many of them.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 2_000_000
 
-# A word of letters up to white space, an ASCII digit or mark, or the end.
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_WORD = rf"[{_LETTERS}]+(?![^\s!-@\[-`{{-~])"
-_SPACED = re.compile(rf"[ \n]?{_WORD}|[ \n]?\S+")
-_VISIBLE = re.compile(rf"{_WORD}|\S+")
-_BEFORE_SPACE = re.compile(r"(?<=\S)(?=[ \n])")
+_LETTERS = "".join(c for c in map(chr, range(0x100)) if c.isalpha() and c not in "ªµº")
+_WORD = re.compile(f" ?[{_LETTERS}]+")
 
+# Kinds of bytes in UTF-8: a cut may come after a letter or visible character.
+_LETTER, _VISIBLE, _LONG = 1, 2, 4
+_KIND = np.zeros(256, np.uint8)
+_KIND[0x21:0x7F] = _VISIBLE
+_KIND[[b for b in range(0x80) if chr(b).isalpha()]] = _LETTER | _VISIBLE
+_KIND[0x80:] = _LONG
+# The last but one byte of every white space character beyond ASCII.
+_BEFORE_LAST_OF_SPACE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
 
-def chunks_of(text: str, spaces: bool = True) -> list[str]:
-    """Cut where a token always ends: before a space that follows a visible character, and
-    between a word and the digit or mark behind it.
+
+def _chunk_starts(data: np.ndarray, enders: np.ndarray) -> np.ndarray:
+    """Where a token always begins in UTF-8 text: at a space or line break behind a visible
+    character, and at an ASCII digit or mark behind a letter.
 
     Vocabularies that keep white space join at most the last space of a run to the next word.
-    For others, without ``spaces``, the chunks leave plain spaces and line breaks out.
+    ``enders`` tells which bytes may begin a chunk.
     """
-    chunks = (_SPACED if spaces else _VISIBLE).findall(text)
-    left_out = 0 if spaces else text.count(" ") + text.count("\n")
-    whole = sum(map(len, chunks)) + left_out == len(text)
-    return chunks if whole else _BEFORE_SPACE.split(text)
+    at = np.flatnonzero(enders.take(data))
+    at = at[at > 0]
+    last, before_last = data.take(at - 1), data.take(at - 2, mode="clip")
+    kind, long = _KIND.take(last), last >= 0x80
+    visible = (kind & _VISIBLE > 0) | long & ~_BEFORE_LAST_OF_SPACE.take(before_last)
+    # À to ÿ begin with the byte C3; × and ÷ among them are no letters.
+    letter = (kind & _LETTER > 0) | long & (before_last == 0xC3) & (last != 0x97) & (last != 0xB7)
+    return at[np.where(data.take(at) <= 0x20, visible, letter)]
 
 
 class ChunkEncoder:
@@ -55,49 +65,96 @@ class ChunkEncoder:
         self._tokenizer.no_padding()
         self._lowers = self._tokenizer.encode("Éa B").ids == self._tokenizer.encode("éa b").ids
         self._spaces = self._tokenizer.encode(" a \n b\n").ids != self._tokenizer.encode("a b").ids
-        self._ids: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        # No cut may fall into a special token.
+        special = {c for token in self._tokenizer.get_added_tokens_decoder().values()
+                   for c in token.content[1:]}
+        self._enders = np.array([b in (0x0A, 0x20) or 0x20 < b < 0x7F and not chr(b).isalpha()
+                                 for b in range(256)])
+        self._enders[[ord(c) for c in special if ord(c) < 0x80]] = False
+        # How the model sees the characters of a plain word.
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._seen = str.maketrans({c: split(c)[0][0] for c in _LETTERS}
+                                   | {" ": split(" a")[0][0][:-1]})
+        self._ids: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         self._held = 0
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
-        out, cut, size = [], [], 0
+        out, batch, size = [], [], 0
         for text in texts:
-            cut.append(chunks_of(self._lowered(text), self._spaces) if text else [])
+            batch.append(self._prepared(text or "").encode())
             size += len(text or "")
-            if size >= BATCH_CHARS or len(out) + len(cut) == len(texts):
-                ids = self._ids_of(set(chain.from_iterable(cut)))
-                out.extend(b"".join(map(ids.__getitem__, chunks)) for chunks in cut)
-                cut, size = [], 0
-        return out
+            if size >= BATCH_CHARS:
+                out.extend(self._encode(batch))
+                batch, size = [], 0
+        return out + self._encode(batch)
 
-    def _lowered(self, text: str) -> str:
-        """Lower case ahead of a tokenizer that does the same, so that more chunks are alike.
+    def _prepared(self, text: str) -> str:
+        """Make more chunks alike ahead of a tokenizer that does the same.
 
         A capital sigma depends on its neighbours in Python only, a dotted capital I becomes two
         characters that marks behind it would reorder, and "<" may begin a special token.
         """
+        if not self._spaces:
+            text = text.replace("\n", " ")
         return text.lower() if self._lowers and not any(map(text.count, "<Σİ")) else text
 
-    def _ids_of(self, chunks: set[str]) -> dict[str, bytes]:
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
+        bounds = np.cumsum([0, *map(len, texts)])
+        data = b"".join(texts)
+        if not data:
+            return [b""] * len(texts)
+        begins = np.zeros(len(data) + 1, bool)
+        begins[_chunk_starts(np.frombuffer(data, np.uint8), self._enders)] = True
+        begins[bounds] = True
+        places = np.flatnonzero(begins)
+        chunks = pa.Array.from_buffers(pa.large_binary(), len(places) - 1,
+                                       [None, pa.py_buffer(places), pa.py_buffer(data)])
+        chunks = chunks.dictionary_encode()
+        found = self._ids_of(chunks.dictionary.to_pylist())
+        which = chunks.indices.to_numpy()
+        # Put the ids of all chunks in a row: each id's place among those of the distinct chunks.
+        sizes = np.array([len(ids) // 4 for ids in found])
+        lengths = sizes.take(which)
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        shift = (np.cumsum(sizes) - sizes).take(which) - ends[:-1]
+        ids = np.frombuffer(b"".join(found), "<u4").take(
+            np.repeat(shift, lengths) + np.arange(ends[-1])).tobytes()
+        cuts = (4 * ends[np.searchsorted(places, bounds)]).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
+        """Ids of distinct chunks, from the caches where they are known."""
         held, older, new = self._ids, self._older, []
-        out = dict(zip(chunks, map(held.get, chunks)))
-        for chunk in [chunk for chunk, ids in out.items() if ids is None]:
-            ids = older.get(chunk)
+        out = list(map(held.get, chunks))
+        for n, ids in enumerate(out):
             if ids is None:
-                new.append(chunk)
-            else:
-                out[chunk] = held[chunk] = ids
+                chunk = chunks[n]
+                ids = older.get(chunk)
+                if ids is None:
+                    text = chunk.decode()
+                    if not _WORD.fullmatch(text):
+                        new.append(n)
+                        continue
+                    ids = self._word_ids(text)
+                    self._held += len(chunk)
+                out[n] = held[chunk] = ids
         for at in range(0, len(new), 64):   # small batches stay in the processor's cache
             some = new[at:at + 64]
-            for chunk, found in zip(some, self._tokenizer.encode_batch_fast(
-                    some, add_special_tokens=False)):
-                out[chunk] = held[chunk] = array("I", found.ids).tobytes()
-        self._held += sum(map(len, new))
-        if len(held) > CACHED_CHUNKS or self._held > CACHED_CHARS:
+            for n, found in zip(some, self._tokenizer.encode_batch_fast(
+                    [chunks[n].decode() for n in some], add_special_tokens=False)):
+                out[n] = held[chunks[n]] = array("I", found.ids).tobytes()
+                self._held += len(chunks[n])
+        if len(held) > CACHED_CHUNKS or self._held > CACHED_BYTES:
             self._ids, self._older, self._held = {}, held, 0
         return out
 
+    def _word_ids(self, word: str) -> bytes:
+        """Ids of a plain word, which the tokenizer would hand to its model in one piece."""
+        word = (word.lower() if self._lowers else word).translate(self._seen)
+        return array("I", [token.id for token in self._tokenizer.model.tokenize(word)]).tobytes()
+
 
 @lru_cache(maxsize=2)
 def chunk_encoder(path: str) -> ChunkEncoder:
