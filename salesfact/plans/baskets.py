@@ -56,13 +56,16 @@ def frequent_product_sets(rows: DataFrame, min_share: float = 0.005) -> DataFram
 PAIR_SCHEMA = "product_a bigint, product_b bigint, together bigint"
 
 
-def _partition_pair_counts(batches):
-    """Co-occurrence counts of one partition's baskets (items sorted ascending)."""
+def _batch_pair_counts(batches):
+    """Co-occurrence counts of each batch of baskets (items sorted ascending).
+
+    Spark adds the batches' counts up before its shuffle, so a task holds one batch's pairs only.
+    """
     import numpy as np
     import pandas as pd
 
-    acc = []
     for pdf in batches:
+        acc = []
         items = pdf["items"]
         lengths = np.fromiter((len(x) for x in items), dtype=np.int64, count=len(items))
         keep = lengths >= 2
@@ -75,7 +78,6 @@ def _partition_pair_counts(batches):
             block = values[starts[sizes == k][:, None] + np.arange(k)]
             i, j = np.triu_indices(k, 1)
             acc.append(np.stack([block[:, i].ravel(), block[:, j].ravel()], axis=1))
-    if acc:
         pairs, counts = np.unique(np.concatenate(acc), axis=0, return_counts=True)
         yield pd.DataFrame({"product_a": pairs[:, 0], "product_b": pairs[:, 1],
                             "together": counts.astype(np.int64)})
@@ -83,7 +85,7 @@ def _partition_pair_counts(batches):
 
 def pair_counts(basket_df: DataFrame) -> DataFrame:
     """Baskets holding each pair of products (a < b), summed over partial matrices."""
-    partial = basket_df.select("items").mapInPandas(_partition_pair_counts, PAIR_SCHEMA)
+    partial = basket_df.select("items").mapInPandas(_batch_pair_counts, PAIR_SCHEMA)
     return partial.groupBy("product_a", "product_b").agg(F.sum("together").alias("together"))
 
 
