@@ -57,7 +57,7 @@ def _chunk_starts(data: np.ndarray, enders: np.ndarray) -> np.ndarray:
 class ChunkEncoder:
     """Encodes texts into little-endian unsigned 32-bit ids, without added special tokens."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_chunks: int = CACHED_CHUNKS):
         # Spark runs a worker for every core; the library's own threads would only compete.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
@@ -77,7 +77,7 @@ class ChunkEncoder:
                                    | {" ": split(" a")[0][0][:-1]})
         self._ids: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
-        self._held = 0
+        self._held, self._cached_chunks = 0, cached_chunks
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
@@ -146,7 +146,7 @@ class ChunkEncoder:
                     [chunks[n].decode() for n in some], add_special_tokens=False)):
                 out[n] = held[chunks[n]] = array("I", found.ids).tobytes()
                 self._held += len(chunks[n])
-        if len(held) > CACHED_CHUNKS or self._held > CACHED_BYTES:
+        if len(held) > self._cached_chunks or self._held > CACHED_BYTES:
             self._ids, self._older, self._held = {}, held, 0
         return out
 
@@ -157,6 +157,6 @@ class ChunkEncoder:
 
 
 @lru_cache(maxsize=2)
-def chunk_encoder(path: str) -> ChunkEncoder:
+def chunk_encoder(path: str, cached_chunks: int = CACHED_CHUNKS) -> ChunkEncoder:
     """The worker's encoder for a vocabulary file, kept between tasks."""
-    return ChunkEncoder(path)
+    return ChunkEncoder(path, cached_chunks)

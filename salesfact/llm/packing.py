@@ -24,6 +24,8 @@ from salesfact.operators.lineage import materialize
 # Pieces packed together in the first round, and groups merged in each later one.
 GROUP_PIECES = 4096
 FAN_IN = 16
+# Chunks the encoder remembers; packing also holds the pieces' ids in memory.
+CACHED_CHUNKS = 250_000
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
@@ -37,7 +39,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = chunk_encoder(tokenizer)
+        encoder = chunk_encoder(tokenizer, CACHED_CHUNKS)
         for batch in batches:
             for first in range(0, batch.num_rows, 2048):
                 part = batch.slice(first, 2048)
