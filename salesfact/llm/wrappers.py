@@ -11,8 +11,10 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from zlib import crc32
 
 import pyarrow as pa
@@ -27,6 +29,8 @@ _TOKEN = re.compile(
     r".*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.I | re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# Names such as "has-sidebar" tell what else a page has, not what the element is.
+_HAS_NAME = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S*", re.I)
 _SPLIT_NAME = re.compile(r"[^a-z]+|(?<=[a-z])(?=[A-Z])")
 
 # Elements inside a line of text; all others start a new block.
@@ -34,8 +38,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "mark meter output picture q s samp small span strike strong sub sup time tt u var "
                    "wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that never hold main text, and words of a class, id or role that say the same.
-ASIDE = frozenset("nav header footer aside form head menu dialog button select option".split())
+# Elements that never hold main text, and words of a class, id or role that often say the same.
+ASIDE = frozenset("nav header footer aside head menu dialog button select option".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disqus footer gdpr header menu masthead nav "
@@ -43,12 +47,15 @@ ASIDE_NAMES = frozenset(
     "related respond search share sharing sidebar social sponsor sponsored subscribe toolbar "
     "widget".split())
 MAIN = frozenset(("article", "main"))
+# A name marks an element as aside if the text outside it comes to this share of its own.
+OUTSIDE_SHARE = 0.1
 # Paragraphs close one another, as do list items and cells, when their end tag is left out.
 _CLOSED_BY_NEXT = {name: group for group in (
     frozenset(("p",)), frozenset(("li",)), frozenset(("dt", "dd")), frozenset(("tr",)),
     frozenset(("td", "th")), frozenset(("option",))) for name in group}
 
 
+_HEADING = re.compile(r"(?:^|/)h[1-6](?:\.[^/]*)?$")
 _REPEATS = re.compile(r"(.{1,24}?)\1+", re.S)
 # Groups that the partial wrappers of a host are joined in first.
 MERGE_PARTS = 64
@@ -59,7 +66,7 @@ def _step(tag: str, attributes: str) -> str:
     if not attributes or "=" not in attributes:
         return tag
     words = {w.lower() for m in _NAMES.finditer(attributes)
-             for w in _SPLIT_NAME.split(m[1] or m[2] or m[3] or "") if w}
+             for w in _SPLIT_NAME.split(_HAS_NAME.sub("", m[1] or m[2] or m[3] or "")) if w}
     return ".".join([tag, *sorted(words)]) if words else tag
 
 
@@ -217,8 +224,8 @@ class Wrapper:
     def main_slots(self) -> tuple[list[str], list[str]]:
         """Slots of the main text: inside an article or main element, and elsewhere.
 
-        Neither has slots below elements, or names, that stand for menus, notices and the like.
-        Elsewhere, text that is the same on all pages belongs to the template, and a slot that
+        Neither has slots below elements that stand for menus and the like; what names say is
+        judged page by page, see ``main_text``.  Elsewhere, text that is the same on all pages belongs to the template, and a slot that
         is mostly links to a menu.
         """
         inside, elsewhere = [], []
@@ -227,7 +234,7 @@ class Wrapper:
             if token[0] != "#" or slot not in self.slots or slot in inside or slot in elsewhere:
                 continue
             steps = [step.split(".") for step in slot.split("/")]
-            if any(tag in ASIDE or ASIDE_NAMES.intersection(names) for tag, *names in steps):
+            if any(tag in ASIDE for tag, *_ in steps):
                 continue
             count, size, links, _, varies = self.slots[slot]
             if any(tag in MAIN or "main" in names for tag, *names in steps):
@@ -237,6 +244,54 @@ class Wrapper:
         return inside, elsewhere
 
 
+@lru_cache(1 << 14)
+def _doubtful(slot: str) -> tuple[str, ...]:
+    """The paths of forms and of elements with an aside name above a slot, the outermost first."""
+    steps = slot.split("/")
+    return tuple("/".join(steps[:n]) for n, (tag, *names) in enumerate(
+        (step.split(".") for step in steps), 1)
+        if tag == "form" or tag not in ("html", "body") and ASIDE_NAMES.intersection(names))
+
+
+def _without_asides(blocks: dict[int, tuple[str, str]]) -> dict[int, tuple[str, str]]:
+    """Blocks (slot, text) but for those in forms and named elements with other text outside.
+
+    An element that holds nearly all text is no aside, whatever its name; then the elements in it
+    are judged.  Headings alone are no other text.
+    """
+    size: Counter[str] = Counter()
+    for slot, text in blocks.values():
+        size[slot] += len(text)
+    doubts = {slot: _doubtful(slot) for slot in size}
+    while any(doubts.values()):
+        outside = sum(size[slot] for slot, above in doubts.items()
+                      if not above and not _HEADING.search(slot))
+        held: Counter[str] = Counter()
+        for slot, above in doubts.items():
+            if above:
+                held[above[0]] += size[slot]
+        least = OUTSIDE_SHARE * max(held.values())
+        doubts = {slot: above[1:] if above and held[above[0]] >= least else above
+                  for slot, above in doubts.items()
+                  if not above or outside < OUTSIDE_SHARE * held[above[0]]}
+    return {n: block for n, block in blocks.items() if block[0] in doubts}
+
+
+def main_text(blocks: list[tuple[str, str, int]], inside: set[str], elsewhere: set[str]) -> str:
+    """A page's main text, given its host's slots of main text.
+
+    Text in an article or main element goes first, also below an aside name.  Only if such a name
+    sets all of it apart from the page's other text, as with teasers of related articles, both stay.
+    """
+    articles, others = (_without_asides({n: (slot, text) for n, (slot, text, _) in enumerate(blocks)
+                                         if slot in chosen}) for chosen in (inside, elsewhere))
+    rest = {slot + "/" for slot, _ in others.values()}
+    if all(any(not any(slot.startswith(above + "/") for slot in rest) for above in _doubtful(own))
+           for own in {slot for slot, _ in articles.values()}):
+        articles |= others
+    return " ".join(articles[n][1] for n in sorted(articles))
+
+
 def _frozen(node):
     return tuple(map(_frozen, node)) if isinstance(node, list) else node
 
@@ -308,12 +363,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for source, inside, elsewhere in zip(*batch.columns[2:]):
-                blocks = read_page(source.as_py())[1]
-                kept: list[str] = []
-                for chosen in (inside, elsewhere):
-                    own = set(chosen.as_py() or ())
-                    kept = kept or [text for slot, text, _ in blocks if slot in own]
-                texts.append(" ".join(kept))
+                texts.append(main_text(read_page(source.as_py())[1], set(inside.as_py() or ()),
+                                       set(elsewhere.as_py() or ())))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                 ["page_id", "url", "text"])

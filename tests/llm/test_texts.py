@@ -7,7 +7,7 @@ import numpy as np
 import corpus_pipeline
 from salesfact.llm.personal_data import KINDS, find_personal_data, find_spans, mask, plain_spans
 from salesfact.llm.toxicity import fit, held_out, score_toxicity, train, word_features
-from salesfact.llm.wrappers import Wrapper, aligned, extract_main_text, folded, read_page
+from salesfact.llm.wrappers import Wrapper, aligned, extract_main_text, folded, main_text, read_page
 from tests.llm.conftest import ODD_TEXTS
 
 PAGE = ("<!DOCTYPE html><title>T</title><header>Site</header><nav><ul><li><a href=/a>A</a><li>B</ul></nav>"
@@ -35,6 +35,31 @@ def test_main_text_of_pages(spark):
     assert found[23].text.startswith("a < b")
 
 
+def page_texts(*sources):
+    """The main text of pages of one host."""
+    wrapper = Wrapper()
+    for source in sources:
+        wrapper.add_page(*read_page(source))
+    slots = [set(s) for s in wrapper.main_slots()]
+    return [main_text(read_page(source)[1], *slots) for source in sources]
+
+
+def test_names_and_forms_around_the_main_text_do_not_drop_it():
+    story = "<h1>Head</h1><p>A story of some length</p>"
+    for page in ("<body class='has-sidebar'><article>{}</article><div class=sidebar>Else</div>",
+                 "<div class='content with-sidebar'>{}</div><div class=sidebar>Else</div>",
+                 "<form id=aspnet><div>{}</div><div class=comments>First!</div></form>",
+                 "<form><article>{}</article><div>Much other text beside the article</div></form>",
+                 "<div class=widget><article>{}</article></div>",
+                 "<article><div class='share'>{}</div></article>",
+                 "<article>{}</article><div class=related><article>Next</article></div>"):
+        assert page_texts(page.format(story)) == ["Head A story of some length"], page
+    assert page_texts("<div class=related><article>Next</article></div><div>The story</div>") == [
+        "Next The story"]
+    assert page_texts("<div class=widget><article>Old layout</article></div>",
+                      "<article>New layout</article>") == ["Old layout", "New layout"]
+
+
 def test_wrappers_fold_repeats_and_mark_optional_parts():
     assert folded(list("abcabcabcd")) == (("a", "b", "c"), "d")
     assert folded(list("xaabaab")) == ("x", (("a",), "b"))
