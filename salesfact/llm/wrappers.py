@@ -55,6 +55,9 @@ _CLOSED_BY_NEXT = {name: group for group in (
     frozenset(("td", "th")), frozenset(("option",))) for name in group}
 
 
+# Elements that are text of the container around them.
+_TEXT_ELEMENTS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote table thead tbody tfoot tr "
+                           "th td caption figure figcaption".split())
 _HEADING = re.compile(r"(?:^|/)h[1-6](?:\.[^/]*)?$")
 _REPEATS = re.compile(r"(.{1,24}?)\1+", re.S)
 # Groups that the partial wrappers of a host are joined in first.
@@ -184,12 +187,26 @@ def aligned(a: tuple, b: tuple) -> tuple:
     return tuple(out)
 
 
+@lru_cache(1 << 14)
+def _in_aside(slot: str) -> bool:
+    return any(step.partition(".")[0] in ASIDE for step in slot.split("/"))
+
+
+def _container(slot: str) -> str:
+    """The path of the element that a slot's paragraph, heading, list or table stands in."""
+    steps = slot.split("/")
+    while steps and steps[-1].partition(".")[0] in _TEXT_ELEMENTS:
+        steps.pop()
+    return "/".join(steps)
+
+
 class Wrapper:
     """A host's pattern and, by text slot, what its pages hold there."""
 
     def __init__(self) -> None:
         self.pattern: tuple | None = None
-        # By slot: blocks, characters, characters in links, a checksum of one text, whether it varies.
+        # By slot: blocks, characters, characters in links, a checksum of one text, whether it
+        # varies, a checksum of one page, whether pages of other content have it too.
         self.slots: dict[str, list] = {}
         self._seen: set[int] = set()
 
@@ -198,8 +215,13 @@ class Wrapper:
         if hash(nodes) not in self._seen:
             self._seen.add(hash(nodes))
             self._align(tuple((node, False) for node in nodes))
+        page = 0
+        for slot, text, _ in blocks:
+            if not _in_aside(slot):
+                page = crc32(f"{slot}\n{text}\n".encode(), page)
         for slot, text, links in blocks:
-            self._fill(slot, [1, len(text), min(links, len(text)), crc32(text.encode()), False])
+            self._fill(slot, [1, len(text), min(links, len(text)), crc32(text.encode()), False,
+                              page, False])
 
     def add(self, other: str) -> None:
         """Take in a wrapper of other pages, as ``dump`` wrote it."""
@@ -218,6 +240,7 @@ class Wrapper:
         held = self.slots.setdefault(slot, found)
         if held is not found:
             held[4] = held[4] or found[4] or held[3] != found[3]
+            held[6] = held[6] or found[6] or held[5] != found[5]
             for n in range(3):
                 held[n] += found[n]
 
@@ -225,21 +248,24 @@ class Wrapper:
         """Slots of the main text: inside an article or main element, and elsewhere.
 
         Neither has slots below elements that stand for menus and the like; what names say is
-        judged page by page, see ``main_text``.  Elsewhere, text that is the same on all pages belongs to the template, and a slot that
-        is mostly links to a menu.
+        judged page by page, see ``main_text``.  Elsewhere, a slot that is mostly links belongs to
+        a menu, and text that is the same on pages of different content to the template, unless
+        its container also has text that varies, as below a heading that all articles share.
         """
         inside, elsewhere = [], []
+        varying = {_container(slot) for slot, (_, size, links, _, varies, *_) in self.slots.items()
+                   if varies and 2 * links <= size and not _in_aside(slot)}
         for token in _tokens(node for node, _ in self.pattern or ()):
             slot = token[1:]
             if token[0] != "#" or slot not in self.slots or slot in inside or slot in elsewhere:
                 continue
-            steps = [step.split(".") for step in slot.split("/")]
-            if any(tag in ASIDE for tag, *_ in steps):
+            if _in_aside(slot):
                 continue
-            count, size, links, _, varies = self.slots[slot]
+            steps = [step.split(".") for step in slot.split("/")]
+            _, size, links, _, varies, _, shared = self.slots[slot]
             if any(tag in MAIN or "main" in names for tag, *names in steps):
                 inside.append(slot)
-            elif (varies or count == 1) and 2 * links <= size:
+            elif (varies or not shared or _container(slot) in varying) and 2 * links <= size:
                 elsewhere.append(slot)
         return inside, elsewhere
 

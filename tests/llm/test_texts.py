@@ -60,6 +60,19 @@ def test_names_and_forms_around_the_main_text_do_not_drop_it():
                       "<article>New layout</article>") == ["Old layout", "New layout"]
 
 
+def test_copies_of_a_page_and_shared_headings_keep_their_text():
+    page = "<div class=top>Site</div><div class=post><h2>Weekly report</h2><p>{}</p></div>"
+    assert page_texts(page.format("Story")) == page_texts(*[page.format("Story")] * 2)[:1] == [
+        "Site Weekly report Story"]
+    assert page_texts(*[page.format(f"Story {n % 2}") for n in range(4)]) == [
+        f"Weekly report Story {n % 2}" for n in range(4)]
+    copies = [Wrapper(), Wrapper()]
+    for copy in copies:
+        copy.add_page(*read_page(page.format("Story")))
+    copies[0].add(copies[1].dump())
+    assert len(copies[0].main_slots()[1]) == 3
+
+
 def test_wrappers_fold_repeats_and_mark_optional_parts():
     assert folded(list("abcabcabcd")) == (("a", "b", "c"), "d")
     assert folded(list("xaabaab")) == ("x", (("a",), "b"))
