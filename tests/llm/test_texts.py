@@ -73,6 +73,12 @@ def test_copies_of_a_page_and_shared_headings_keep_their_text():
     assert len(copies[0].main_slots()[1]) == 3
 
 
+def test_an_empty_svg_tag_ends_at_once():
+    for icon in ("<svg/>", "<svg class='a>b' width=\"1\" />", "<svg><path d='M0'/><text>no</text></svg>"):
+        assert page_texts(f"<p>Be{icon}fore</p><p>after</p><svg><g/></svg><p>end") == ["Before after end"] \
+            == page_texts(f"<p>Be{icon}fore</p><p>after</p><p>end")
+
+
 def test_wrappers_fold_repeats_and_mark_optional_parts():
     assert folded(list("abcabcabcd")) == (("a", "b", "c"), "d")
     assert folded(list("xaabaab")) == ("x", (("a",), "b"))
