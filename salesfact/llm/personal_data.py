@@ -45,8 +45,28 @@ _DIGITS = "|".join(sorted(_DIGIT_WORDS, key=len, reverse=True))
 _SPELLED = re.compile(rf"(?i)(?:\bplus[ -]+)?\b(?:{_DIGITS})(?:[ -]+(?:{_DIGITS}|[0-9]))+\b")
 _SPELLED_PART = re.compile(r"(?i)[^\W\d_]+|[0-9]")
 _BRACKETED = re.compile(rf"(?i)[\[({{<]\s*(?:({_AT}|@)|({_DOT}|\.))\s*[\])}}>]\s*")
-_SPOKEN = re.compile(rf"(?i)(?<=[a-z0-9])\s+(?:{_AT}|@)\s+([a-z0-9-]+(?:\s+(?:{_DOT})\s+[a-z0-9-]+)+)")
-_SPOKEN_DOT = re.compile(rf"(?i)\s+(?:{_DOT})\s+")
+# Each sign may be plain, a word or in brackets, whatever the others are.
+_DOT_SIGN = rf"\.|\s+(?:{_DOT})\s+|\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s*"
+_SPOKEN = re.compile(
+    rf"(?i)(?<=[a-z0-9])(@|\s+(?:{_AT}|@)\s+|\s*[\[({{<]\s*(?:{_AT}|@)\s*[\])}}>]\s*)"
+    rf"([a-z0-9-]+(?:(?:{_DOT_SIGN})[a-z0-9-]+)+)")
+_DOT_SIGNS = re.compile(f"(?i){_DOT_SIGN}")
+_LAST_WORD = re.compile(r"[^\W_]+\Z")
+# "at" before a host with plain dots is an address only if the host ends like one and the word
+# before does not lead to a web site, as in "see us at example.com".
+_TOP_LEVEL = frozenset(
+    "com org net edu gov mil int info biz name io dev app eu uk de fr es it nl be ch at pt br ar mx cl co us "
+    "ca au nz in jp cn kr ru ua pl cz hu ro gr tr se no dk fi ie za example test".split())
+_BEFORE_SITE = frozenset(
+    "a about access again all also and apply are article articles available back be better blog book bought "
+    "browse buy by check click code come data details directly download downloads easily editor event "
+    "everything find first for form found free friends from game games go guide had help her here him home "
+    "hosted images in info information is it items job join jobs later learn link links list listed live located "
+    "log login look looked looking me more music new news now of off on one online only or order originally "
+    "out over page pages people photos play post posted posts prices products published purchase read "
+    "register registered report review reviews sale seen see shop shopping sign site sites sold start store "
+    "stories story that the them there these this tickets time today up us use video videos view visit was "
+    "watch web website websites were work working works writer you".split())
 
 
 def _luhn(digits: str) -> bool:
@@ -121,7 +141,7 @@ def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
     """Runs of digit words, each word as its digit, without the spaces between."""
     words = text.lower().replace("-", " ").split()
     if _DIGIT_WORDS.keys().isdisjoint(words) or not any(
-            a in _DIGIT_WORDS and b in _DIGIT_WORDS for a, b in pairwise(words)):
+            a in _DIGIT_WORDS and (b in _DIGIT_WORDS or b[0].isdigit()) for a, b in pairwise(words)):
         return []
     edits = []
     for run in _SPELLED.finditer(text):
@@ -134,8 +154,22 @@ def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
     return edits
 
 
+def _is_address(text: str, at: re.Match, dots: list[re.Match]) -> bool:
+    """Whether the words for signs in a match of ``_SPOKEN`` stand for an address."""
+    if dots[0][0] != ".":
+        return True
+    last = at[2][dots[-1].end():]
+    if (last.lower() if last.isupper() else last) not in _TOP_LEVEL:
+        return False
+    if any(dot[0] != "." for dot in dots) or "@" in at[1]:
+        return True
+    before = _LAST_WORD.search(text, max(0, at.start() - 30), at.start())
+    return ("\n" not in at[1] and not at[2].lower().startswith("www.")
+            and not (before and before[0].lower() in _BEFORE_SITE))
+
+
 def _at_and_dot(text: str) -> list[tuple[int, int, str]]:
-    """"name [at] host (dot) org" and "name at host dot org" as an address."""
+    """"name [at] host (dot) org", "name at host dot org" and mixtures of these as an address."""
     edits = []
     if any(bracket in text for bracket in "[({<"):
         for m in _BRACKETED.finditer(text):
@@ -144,11 +178,13 @@ def _at_and_dot(text: str) -> list[tuple[int, int, str]]:
                 start -= 1
             edits.append((start, m.end(), "@" if m[1] else "."))
     lower = text.lower()
-    if any(word in lower for word in _DOT.split("|")):
+    if "@" in text or any(word in lower for word in _AT.split("|")):
         for m in _SPOKEN.finditer(text):
-            edits.append((m.start(), m.start(1), "@"))
-            edits += [(m.start(1) + d.start(), m.start(1) + d.end(), ".")
-                      for d in _SPOKEN_DOT.finditer(m[1])]
+            dots = list(_DOT_SIGNS.finditer(m[2]))
+            if _is_address(text, m, dots):
+                signs = [(*m.span(1), "@"), *((m.start(2) + d.start(), m.start(2) + d.end(), ".")
+                                              for d in dots)]
+                edits += [sign for sign in signs if text[sign[0]:sign[1]] != sign[2]]
     edits.sort()
     return [e for n, e in enumerate(edits) if not n or e[0] >= edits[n - 1][1]]
 

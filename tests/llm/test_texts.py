@@ -131,6 +131,22 @@ def test_disguised_personal_data_is_mapped_back():
     assert mask("a b@c.de f 1.1.1.1", find_spans("a b@c.de f 1.1.1.1")) == "a <email> f <ip>"
 
 
+def test_each_sign_may_be_disguised_in_its_own_way():
+    """The addresses and the number are made up for the test."""
+    ats, dots = ("@", " at ", " [at] ", " @ "), (".", " dot ", " (dot) ", "[.]")
+    sources = [f"jane{at}example{dot}com" for at in ats for dot in dots]
+    sources += ["jane at mail.example dot com", "jane@mail dot example.com", "JANE AT EXAMPLE.COM"]
+    for source in sources:
+        span, = [s for s in find_spans(f"write to {source}, or call")]
+        assert (span["kind"], span["start"], span["end"]) == ("email", 9, 9 + len(source)), source
+    number = "plus four 9 one 5 five 1 two 3 four 5"
+    assert mask(f"call {number}.", find_spans(f"call {number}.")) == "call <phone>."
+    for text in ("See us at example.com or at www.example.org.", "We were at home.It rained.",
+                 "Error: x\n\tat org.example.io", "two apples @ 3.50 each"):
+        assert find_spans(text) == [], text
+    assert [s["end"] for s in find_spans("jane@example.com dot the end")] == [16]
+
+
 def test_personal_data_of_odd_documents(odd_documents, no_documents):
     rows = find_personal_data(odd_documents, masked=True).collect()
     assert len(rows) == odd_documents.count() and not any(r.spans for r in rows)
