@@ -27,10 +27,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id",
-                     "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group: the first of those with its smallest id.
+
+    Ids may be repeated or null, so rows are told apart by their place in a written table.
+    """
+    rows = materialize(docs, "documents").select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    groups = near_duplicates(rows.select("text", F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+        F.col("_file").alias("file"), F.col("_row").alias("row")).alias("doc_id")))
+    copies = groups.where("doc_id.file <> component_id.file or doc_id.row <> component_id.row")
+    return rows.join(copies.select(F.col("doc_id.file").alias("_file"), F.col("doc_id.row").alias("_row")),
+                     ["_file", "_row"], "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -197,6 +197,20 @@ def test_identity_terms_weigh_alike():
     assert gap(10.0) < 0.1 < gap(0.0)
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    """Made-up rows with repeated and null ids."""
+    one, two, three = (" ".join(f"{name}{n}" for n in range(30)) for name in ("ab", "cd", "ef"))
+    rows = [(1, one), (1, one), (None, two), (None, two), (7, three), (7, one), (None, one), (5, three)]
+    left = corpus_pipeline.drop_near_duplicates(
+        spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    assert left.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, left.collect()), key=str) == [(1, one), (5, three), (None, two)]
+    unique = [(1, one), (2, two), (2, one)]
+    left = corpus_pipeline.drop_near_duplicates(
+        spark, spark.createDataFrame(unique, "doc_id long, text string"), "")
+    assert sorted(map(tuple, left.collect())) == [(1, one), (2, two)]
+
+
 def test_pipeline_stages_take_effect(spark, tmp_path):
     docs, labels = toxic_corpus(spark)
     passage = " ".join(f"exam{chr(97 + n)}" for n in range(12))
