@@ -32,7 +32,7 @@ def words_of(text: str | None) -> list[bytes]:
 class Phrases:
     """All windows of the benchmark items, as word numbers from 1."""
 
-    def __init__(self, items: list[tuple[str, str | None]], window: int):
+    def __init__(self, items: list[tuple[str | None, str | None]], window: int):
         self.vocabulary: dict[bytes, int] = {}
         found: dict[tuple[int, ...], set[int]] = {}
         self.items = [item for item, _ in items]
@@ -161,7 +161,7 @@ def _search_pass(documents: DataFrame, phrases: Phrases) -> DataFrame:
                         + list(zip(word[own].tolist(), ends.tolist())))
                     items[number] = sorted(set(items[number]).union(
                         *({phrases.items[i] for i in phrases.owners[p]}
-                          for p in np.unique(phrase[own]))))
+                          for p in np.unique(phrase[own]))) - {None})
                 columns = dict(zip(part.schema.names, part.columns))
                 columns["n_words"] = pa.array([len(x) for x in numbered], pa.int64())
                 columns["word_spans"] = pa.array(spans, part.schema.field("word_spans").type)
@@ -194,8 +194,9 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
 
     A phrase is ``window`` consecutive words of an item of ``benchmark`` (item_id, text); an item
     of fewer words is one phrase.  word_spans are the merged spans of words inside any occurrence
-    and items the item ids that occur, sorted as strings.  Null texts and items have no words, an
-    empty benchmark finds nothing.  Columns of the input named like the added ones are replaced.
+    and items the item ids that occur, sorted as strings; an item without an id is searched for
+    like any other but not listed.  Null texts have no words, an empty benchmark finds nothing.
+    Columns of the input named like the added ones are replaced.
 
     The benchmark is read in passes of bounded size: a larger one takes more passes over the
     documents, not more memory.
@@ -205,7 +206,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
         "0L as n_words", "cast(array() as array<struct<start: long, end: long>>) as word_spans",
         "cast(array() as array<string>) as items")
     items, size = [], 0
-    rows = benchmark.selectExpr("cast(item_id as string)", "text").where("item_id is not null")
+    rows = benchmark.selectExpr("cast(item_id as string)", "text")
     for item in rows.toLocalIterator():
         items.append((item[0], item[1]))
         size += len(item[1] or "")

@@ -119,5 +119,12 @@ def test_benchmark_passages_equal_brute_force(spark, monkeypatch):
     assert not any(r["items"] for r in find_benchmark_passages(docs, bench.limit(0)).collect())
 
 
+def test_benchmark_items_without_an_id_are_found(spark):
+    docs = spark.createDataFrame([(1, "x a b c y d e f")], "doc_id long, text string")
+    bench = spark.createDataFrame([(None, "a b c"), (4, "d e f")], "item_id long, text string")
+    row, = find_benchmark_passages(docs, bench).collect()
+    assert [tuple(s) for s in row["word_spans"]] == [(1, 4), (5, 8)] and row["items"] == ["4"]
+
+
 def test_character_spans():
     assert character_spans("A, bé c!", [{"start": 1, "end": 3}]) == [{"start": 3, "end": 7}]
