@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesfact.llm import languages
 from salesfact.llm.decontaminate import find_benchmark_passages
 from salesfact.llm.id_files import read_ids, write_ids
 from salesfact.llm.packing import pack_documents
@@ -21,7 +22,9 @@ from salesfact.llm.simhash import near_duplicates
 from salesfact.llm.token_counts import count_tokens
 from salesfact.llm.topk import top_k
 from salesfact.llm.toxicity import held_out, score_toxicity, train
+from salesfact.llm.whitening import fit_whitening, identity_error, whiten
 from salesfact.llm.wrappers import extract_main_text
+from salesfact.operators.lineage import materialize
 from salesfact.session import work_dir
 from salesfact.sources.tables import table_path
 
@@ -106,3 +109,24 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 4096 tokens."""
     return count_tokens(_read(spark, tables_dir, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the eight main components, each scaled to variance 1: a row for each."""
+    vectors = _read(spark, tables_dir, "embeddings")
+    fitted = fit_whitening(vectors)
+    found = materialize(whiten(vectors, fitted), "whitened")
+    return found.select(
+        "vec_id", F.posexplode("whitened").alias("place", "whitened"), "deviation").select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "whitened",
+        F.element_at(F.array(*map(F.lit, [*fitted.explained, 0.0])), F.col("place") + 1).alias("explained"),
+        F.lit(identity_error(found, len(fitted.explained))).alias("identity_error"))
+
+
+def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from those that are not held out."""
+    documents = _read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = languages.train(documents)
+    return languages.label_languages(documents, model).select(
+        "doc_id", languages.held_out().alias("held_out"), "lang_pred", "score")
