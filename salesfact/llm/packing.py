@@ -122,14 +122,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Place pieces of at most ``capacity`` into as few sequences as best fit needs.
 
     Adds sequence_id and offset (the place in the sequence, without gaps from 0).  An empty
-    table gives an empty result.  Columns of the input named like the added ones are replaced.
+    table gives an empty result, and equal rows are pieces of their own.  Columns of the input named
+    like the added ones are replaced.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset", "open", "group"), "token-pieces")
+    pieces = materialize(pieces.drop("sequence_id", "offset", "_row").withColumn(
+        "_row", F.monotonically_increasing_id()), "token-pieces")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
-    todo = (pieces
-            .withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
-            .withColumn("sequence_id", F.monotonically_increasing_id())
-            .withColumn("offset", F.lit(0).cast("long")).withColumn("open", F.lit(True)))
+    # Only lengths go through the rounds; the pieces themselves wait for their places.
+    todo = pieces.select(
+        "_row", "length", F.pmod(F.xxhash64("_row"), F.lit(groups)).alias("group"),
+        F.col("_row").alias("sequence_id"), F.lit(0).cast("long").alias("offset"), F.lit(True).alias("open"))
     done, level = [], 0
     while True:
         packed = materialize(_round(todo, level, capacity), "packed-sequences")
@@ -139,7 +141,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         done.append(packed.where(~F.col("open")))
         groups, level = -(-groups // FAN_IN), level + 1
         todo = packed.where("open").withColumn("group", F.floor(F.col("group") / FAN_IN))
-    return reduce(DataFrame.unionByName, done).drop("group", "open")
+    places = reduce(DataFrame.unionByName, done).select("_row", "sequence_id", "offset")
+    return pieces.join(places, "_row").drop("_row")
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
