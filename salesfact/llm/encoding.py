@@ -112,7 +112,7 @@ class ChunkEncoder:
         chunks = pa.Array.from_buffers(pa.large_binary(), len(places) - 1,
                                        [None, pa.py_buffer(places), pa.py_buffer(data)])
         chunks = chunks.dictionary_encode()
-        found = self._ids_of(chunks.dictionary.to_pylist())
+        found = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
         which = chunks.indices.to_numpy()
         # Put the ids of all chunks in a row: each id's place among those of the distinct chunks.
         sizes = np.array([len(ids) // 4 for ids in found])

@@ -21,7 +21,7 @@ from salesfact.llm.range_coder import BLOCK_IDS, checksum, decode_blocks, encode
 
 # Ids of a frame, unless one document has more, and of the frames coded side by side.
 FRAME_IDS = 64 * BLOCK_IDS
-BATCH_IDS = 2048 * BLOCK_IDS
+BATCH_IDS = 1024 * BLOCK_IDS
 
 _BLOCKS = pa.list_(pa.struct([("n_ids", pa.int32()), ("checksum", pa.int64()),
                               ("code", pa.binary())]))
@@ -83,8 +83,9 @@ def write_ids(documents: DataFrame, tokenizer: str, path: str, end_id: int = 0)
             yield code(waiting, start, part, kind)
 
     name = key.simpleString()
-    (documents.select("doc_id", "text").repartitionByRange("doc_id")
-     .sortWithinPartitions("doc_id")
+    # The row's number lets documents of one id, or without any, go to several files.
+    (documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+     .repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
      .mapInArrow(encode, f"part int, start long, doc_ids array<{name}>, lengths array<long>, "
                          "blocks array<struct<n_ids: int, checksum: long, code: binary>>")
      .write.parquet(path))

@@ -1,10 +1,10 @@
 """An adaptive range coder for token ids that codes many blocks side by side.
 
 Every block starts afresh and can be decoded alone.  Per id, an order-2 and an order-1 context
-each predict the id that followed them last; the coder codes which prediction holds, or else
-the id's magnitude by its order-0 frequency and then its lower bits.  The odds of these events
-are mixed from what the block has shown in the same state and in all states.  All blocks take
-the same step at once, as one array operation.
+each predict the id that followed them last, and order 0 predicts ids by how often the block had
+them.  The coder codes which prediction holds; an id that none predicts is coded by its bit length
+and lower bits.  The odds of these events are mixed from what the block has shown in the same state
+and in all states.  All blocks take the same step at once, as one array operation.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ BLOCK_IDS = 4096
 MAX_ID = (1 << 16) - 1
 
 _SLOTS = 1024               # remembered contexts of each order
+_ID_SLOTS = 4096            # places by which the encoder finds known ids; one of two may be lost
 _STATES = 6                 # by the order whose last prediction held, and whether both agree
-_EVENTS = 2 + 17            # order 2 holds, order 1 holds, or the bit length of the id
+_EVENTS = 3 + 17            # order 2, 1 or 0 holds, or the bit length of the id
 _SCALE = 12                 # odds add up to 2 ** _SCALE
-_REFRESH = 512              # ids between two updates of the odds, once as many are known
+_REFRESH = 1024             # ids between two updates of the odds, once as many are known
+_COUNTED = (32, 128, 512, 2048)     # ids after which order 0 counts them; powers of two
 _WORD = 28                  # bits written at a time; the coder's window has two words
 _WORD_MASK = np.uint64((1 << _WORD) - 1)
 _U = np.uint64
@@ -28,11 +30,9 @@ _U = np.uint64
 _LENGTH = np.zeros(MAX_ID + 1, np.int64)
 for _bits in range(16):
     _LENGTH[1 << _bits:] += 1
-_LOWER = np.maximum(np.arange(_EVENTS) - 3, 0).astype(np.uint64)    # lower bits after an event
-_EVENT_OF = 2 + _LENGTH
-_LEAST = np.where(np.arange(_EVENTS) > 2, 1 << np.maximum(np.arange(_EVENTS) - 3, 0), 0)
-
-
+_LOWER = np.maximum(np.arange(_EVENTS) - 4, 0).astype(np.uint64)    # lower bits after an event
+_EVENT_OF = 3 + _LENGTH
+_LEAST = np.where(np.arange(_EVENTS) > 3, 1 << np.maximum(np.arange(_EVENTS) - 4, 0), 0)
 _HELD = 2 * np.minimum(np.arange(_EVENTS), 2)
 _LOWER_OF = (np.arange(MAX_ID + 1) - _LEAST[_EVENT_OF]).astype(np.uint64)
 
@@ -41,12 +41,16 @@ class _Model:
     """What each of the blocks coded side by side has learned so far."""
 
     def __init__(self, blocks: int):
+        self.blocks = blocks
         self.starts, self.rows = np.arange(blocks) * _SLOTS, np.arange(blocks) * _STATES
         self.last = [np.zeros(blocks * _SLOTS, np.uint16) for _ in range(2)]
         self.held = np.zeros(blocks, np.int64)
         self.counts = np.zeros((blocks, _STATES, _EVENTS))
         self.seen: list[np.ndarray] = []
         self.known, self.next_refresh = 0, 16
+        self.lower = _LOWER.copy()
+        # Order 0: each block's ids in order, where the run of equal ones begins, and its length.
+        self.counted = 0
         self._refresh()
 
     def _refresh(self) -> None:
@@ -56,12 +60,38 @@ class _Model:
             self.seen.clear()
         mixed = 4 * self.counts + self.counts.sum(1, keepdims=True) + 0.4
         share = np.cumsum(mixed, axis=2)
-        odds = np.zeros((*share.shape[:2], _EVENTS + 1), np.uint64)
-        odds[..., 1:] = share / share[..., -1:] * ((1 << _SCALE) - _EVENTS) \
-            + np.arange(1, _EVENTS + 1)
-        odds[..., -1] = 1 << _SCALE
-        self.flat_odds = odds.reshape(-1)
-        self.ends = odds.reshape(-1, _EVENTS + 1)[:, 1:].astype(np.uint16)
+        ends = (share / share[..., -1:] * ((1 << _SCALE) - _EVENTS) + np.arange(1, _EVENTS + 1)).astype(np.uint16)
+        ends[..., -1] = 1 << _SCALE
+        self.ends = ends.reshape(-1, _EVENTS)
+        first = np.zeros(ends.shape, np.uint64)
+        first[..., 1:] = ends[..., :-1]
+        # Where an event's share begins, and above that its size.
+        self.odds = (first | (ends - first) << _U(16)).reshape(-1)
+
+    def _count(self, ids: np.ndarray) -> None:
+        """Let order 0 know the ids so far, a column for each block."""
+        size = self.counted = len(ids)
+        self.lower[2] = size.bit_length() - 1
+        ordered = np.sort(np.ascontiguousarray(ids.T), axis=1)
+        fresh = np.ones(ordered.shape, bool)
+        fresh[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
+        self.ordered, self.bases = ordered.reshape(-1), np.arange(self.blocks) * size
+        self.runs = np.flatnonzero(fresh)
+        self.run_size = np.diff(self.runs, append=ordered.size)
+
+    def count_for_encoding(self, ids: np.ndarray) -> None:
+        self._count(ids)
+        block, first = np.divmod(self.runs, self.counted)
+        self.run_of = np.full(self.blocks * _ID_SLOTS, len(self.runs), np.int32)    # none
+        self.run_of[block * _ID_SLOTS + (self.ordered[self.runs] & _ID_SLOTS - 1)] = np.arange(len(self.runs))
+        self.run_ids = np.append(self.ordered[self.runs].astype(np.int32), -1)
+        self.run_first, self.run_size = (np.append(a, 0).astype(np.uint64) for a in (first, self.run_size))
+
+    def count_for_decoding(self, ids: np.ndarray) -> None:
+        self._count(ids)
+        self.run_at = np.repeat(np.arange(len(self.runs), dtype=np.int32), self.run_size)
+        self.run_first = (self.runs % self.counted).astype(np.uint64)
+        self.run_size = self.run_size.astype(np.uint64)
 
     def predict(self, before: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The predictions of order 2 and 1 after the last two ids."""
@@ -73,15 +103,17 @@ class _Model:
         self.row = self.rows[:n] + self.held[:n] + (second == first)
         return second, first
 
-    def learn(self, ids: np.ndarray, event: np.ndarray) -> None:
+    def learn(self, ids: np.ndarray, event: np.ndarray, place: np.ndarray) -> bool:
+        """Take in a step's ids, events and their places in the odds; tells if order 0 should count."""
         self.last[0][self.place[0]] = ids
         self.last[1][self.place[1]] = ids
         self.held[:len(ids)] = _HELD.take(event)
-        self.seen.append(self.row * _EVENTS + event)
+        self.seen.append(place)
         self.known += 1
         if self.known == self.next_refresh:
             self._refresh()
             self.next_refresh += min(self.known, _REFRESH)
+        return self.known in _COUNTED
 
 
 def _side_by_side(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,34 +136,49 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     before = earlier = np.zeros(n, np.int64)
     model = _Model(n)
     low, width = np.zeros(n, np.uint64), np.full(n, 1 << 2 * _WORD, np.uint64)
-    words, used = np.zeros((n, len(live) + 4), np.uint32), np.ones(n, np.int64)
+    # Words of a block lie in a row; ``used`` is where its next one goes.
+    row = len(live) + 4
+    words, used = np.zeros(n * row, np.uint32), np.arange(n) * row + 1
+    slots = np.arange(n) * _ID_SLOTS
     for step, count in enumerate(live.tolist()):
         now = ids[step, :count].astype(np.int64)
         second, first = model.predict(before[:count], earlier[:count])
-        event = _EVENT_OF.take(now)
-        event[first == now] = 1
-        event[second == now] = 0
-        place = model.row * (_EVENTS + 1) + event
-        start, end = model.flat_odds.take(place), model.flat_odds.take(place + 1)
+        event, lower, size = _EVENT_OF.take(now), _LOWER_OF.take(now), None
+        if model.counted:
+            run = model.run_of.take(slots[:count] + (now & _ID_SLOTS - 1))
+            known = model.run_ids.take(run) == now
+            size = model.run_size.take(run)
+            np.copyto(event, 2, where=known)
+            np.copyto(lower, model.run_first.take(run), where=known)
+        np.copyto(event, 1, where=first == now)
+        np.copyto(event, 0, where=second == now)
+        place = model.row * _EVENTS + event
+        odds = model.odds.take(place)
         a, w = low[:count], width[:count]
         w >>= _U(_SCALE)
-        a += start * w
-        w *= end - start
-        w >>= _LOWER.take(event)
-        a += np.where(event > 1, _LOWER_OF.take(now), _U(0)) * w
+        a += (odds & _U(0xFFFF)) * w
+        w *= odds >> _U(16)
+        w >>= model.lower.take(event)
+        a += lower * (event > 1) * w
+        if size is not None:
+            np.multiply(w, size, out=w, where=event == 2)
         over = np.flatnonzero(a >> _U(2 * _WORD))
-        # A carry goes to the last word written; what it may set off there is settled at the end.
-        words[over, used[over] - 1] += np.uint32(1)
-        a[over] -= _U(1 << 2 * _WORD)
+        if len(over):
+            # A carry goes to the last word written; what it may set off there is settled at the end.
+            words[used[over] - 1] += np.uint32(1)
+            a[over] -= _U(1 << 2 * _WORD)
         full = np.flatnonzero(w < _U(1 << _WORD))
-        words[full, used[full]] = a[full] >> _U(_WORD)
-        used[full] += 1
-        a[full] = (a[full] & _WORD_MASK) << _U(_WORD)
+        value, at = a.take(full), used.take(full)
+        words[at] = value >> _U(_WORD)
+        used[full] = at + 1
+        a[full] = (value & _WORD_MASK) << _U(_WORD)
         w[full] <<= _U(_WORD)
-        model.learn(now, event)
+        if model.learn(now, event, place):
+            model.count_for_encoding(ids[:step + 1])
         before, earlier = now, before
-    lanes = np.arange(n)
-    words[lanes, used], words[lanes, used + 1] = low >> _U(_WORD), low & _WORD_MASK
+    words[used], words[used + 1] = low >> _U(_WORD), low & _WORD_MASK
+    used -= np.arange(n) * row
+    words = words.reshape(n, row)
     while (carry := words >> np.uint32(_WORD)).any():
         words &= np.uint32(_WORD_MASK)
         words[:, :-1] += carry[:, 1:]
@@ -160,28 +207,39 @@ def decode_blocks(codes: list[bytes], lengths: list[int]) -> list[np.ndarray]:
     ids = np.zeros((len(live), n), np.uint16)
     before = earlier = np.zeros(n, np.int64)
     value = words[:, 0].astype(np.uint64) << _U(_WORD) | words[:, 1]
-    width, used = np.full(n, 1 << 2 * _WORD, np.uint64), np.full(n, 2)
+    width, used = np.full(n, 1 << 2 * _WORD, np.uint64), np.arange(n) * words.shape[1] + 2
+    words = words.reshape(-1)
     for step, count in enumerate(live.tolist()):
         second, first = model.predict(before[:count], earlier[:count])
         v, w = value[:count], width[:count]
         w >>= _U(_SCALE)
-        event = (model.ends.take(model.row, 0) <= (v // w).astype(np.uint16)[:, None]).sum(1)
-        place = model.row * (_EVENTS + 1) + event
-        start, end = model.flat_odds.take(place), model.flat_odds.take(place + 1)
-        v -= start * w
-        w *= end - start
-        w >>= _LOWER.take(event)
-        lower = v // w
-        lower[event < 2] = 0
-        v -= lower * w
-        now = np.where(event == 0, second,
-                       np.where(event == 1, first, _LEAST.take(event) + lower.astype(np.int64)))
+        event = (model.ends.take(model.row, 0) <= (v // w).astype(np.uint16)[:, None]).argmin(1)
+        place = model.row * _EVENTS + event
+        odds = model.odds.take(place)
+        v -= (odds & _U(0xFFFF)) * w
+        w *= odds >> _U(16)
+        w >>= model.lower.take(event)
+        lower = v // w * (event > 1)
+        now = _LEAST.take(event) + lower.astype(np.int64)
+        if model.counted:
+            known = np.flatnonzero(event == 2)
+            run = model.run_at.take(model.bases.take(known) + now.take(known))
+            now[known] = model.ordered.take(model.runs.take(run))
+            lower[known] = model.run_first.take(run)
+            v -= lower * w
+            w[known] *= model.run_size.take(run)
+        else:
+            v -= lower * w
+        np.copyto(now, first, where=event == 1)
+        np.copyto(now, second, where=event == 0)
         full = np.flatnonzero(w < _U(1 << _WORD))
-        v[full] = v[full] << _U(_WORD) | words[full, used[full]]
-        used[full] += 1
+        at = used.take(full)
+        v[full] = v.take(full) << _U(_WORD) | words.take(at)
+        used[full] = at + 1
         w[full] <<= _U(_WORD)
         ids[step, :count] = now
-        model.learn(now, event)
+        if model.learn(now, event, place):
+            model.count_for_decoding(ids[:step + 1])
         before, earlier = now, before
     out: list[np.ndarray] = [ids[:0, 0]] * n if n else []
     for lane, block in enumerate(order):
