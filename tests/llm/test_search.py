@@ -74,21 +74,27 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 
 def test_top_k_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr("salesfact.llm.topk.QUERY_BLOCK", 7)
     monkeypatch.setattr("salesfact.llm.topk.CANDIDATE_BLOCK", 30)
     chance = np.random.default_rng(4)
-    vectors = {n: (chance.integers(-3, 4, 6) / 4).tolist() for n in range(200)}     # many ties
-    odd = [(900, None), (901, [None] * 6), (902, [float("nan")] * 6), (903, [float("inf")] * 6),
-           (None, [1.0] * 6), (904, []), (905, [9.0])]
-    table = spark.createDataFrame([*vectors.items(), *odd], "vec_id long, embedding array<float>")
+    rows = [(n, (chance.integers(-3, 4, 6) / 4).tolist()) for n in range(200)]      # many ties
+    rows += [(904, []), (905, [9.0]), (20, rows[20][1]), (40, rows[41][1]), (33, rows[33][1]), (33, [2.0] * 6)]
+    # Huge numbers: scores beyond 64 bits, of either sign, and close to one another.
+    rows += [(910, [2.0 ** 23] * 6), (911, [-(2.0 ** 60), 1.0]), (912, [2.0 ** 60, 1.0]), (920, [2.0 ** 100] * 6),
+             (913, [2.0 ** 60, 1.25])]
+    odd = [(900, None), (901, [None] * 6), (902, [float("nan")] * 6), (903, [float("inf")] * 6), (None, [1.0] * 6)]
+    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     found = sorted(map(tuple, top_k(table, F.col("vec_id") % 20 == 0).collect()))
-    usable = vectors | {904: [], 905: [9.0]}
     expected = []
-    for query in range(0, 200, 20):
-        score = {n: sum(int(np.floor(256 * a)) * int(np.floor(256 * b))
-                        for a, b in zip(vectors[query], v)) for n, v in usable.items() if n != query}
+    for query in sorted({n for n, _ in rows if n % 20 == 0}):
+        score: dict[int, int] = {}
+        for own in (v for n, v in rows if n == query):
+            for n, v in rows:
+                if n != query:
+                    product = sum(int(np.floor(256 * a)) * int(np.floor(256 * b)) for a, b in zip(own, v))
+                    score[n] = max(product, score.get(n, product))
         best = sorted(score, key=lambda n: (-score[n], n))[:5]
-        expected += [(query, rank, n, score[n]) for rank, n in enumerate(best, 1)]
+        expected += [(query, rank, n, score[n] if abs(score[n]) < 1 << 63 else None)
+                     for rank, n in enumerate(best, 1)]
     assert found == expected
     assert top_k(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
