@@ -7,9 +7,15 @@ whole-stage code generation, so no Python runs per row.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Latin letters with an accent, and the letters they are without it.
+_ACCENTED = {c: bare for c, bare in ((chr(n), unicodedata.normalize("NFD", chr(n))[0]) for n in range(0xC0, 0x250))
+             if c != bare}
+
 LOOSE_COLLATION = "UNICODE_CI_AI_RTRIM"
 
 
@@ -26,3 +32,9 @@ def loose_equals(col: Column, text: str) -> Column:
 def is_blank(col: Column) -> Column:
     """True for NULL, empty or all-space text."""
     return col.isNull() | (F.rtrim(col) == F.lit(""))
+
+
+def bare_letters(text: Column) -> Column:
+    """Text in lower case without accents and white space."""
+    plain = F.translate(F.lower(text), "".join(_ACCENTED), "".join(_ACCENTED.values()))
+    return F.regexp_replace(F.lower(plain), r"(?U)[\p{M}\s]", "")

@@ -11,8 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesfact.plans import (baskets, customers, extract, finance, invoices, models, quality, refresh,
-                             reports, sketches, statement)
+from salesfact.plans import (baskets, customers, extract, finance, invoices, linkage, models, prices, quality,
+                             refresh, reports, sketches, statement)
 from salesfact.operators.filters import validate_period
 from salesfact.session import work_dir
 from salesfact.sources import history, history_csv
@@ -280,6 +280,27 @@ def cost_of_goods(spark, tables_dir):
     return finance.cost_of_goods(_rows(spark, tables_dir), read_table(spark, tables_dir, "product_costs"))
 
 
+def cost_of_goods_at_sale_date(spark, tables_dir):
+    """Cost of goods sold per product and month, at the unit cost valid on each sale's date."""
+    return finance.cost_of_goods_at_sale_date(_rows(spark, tables_dir), read_table(spark, tables_dir, "dated_costs"))
+
+
+def price_erosion(spark, tables_dir):
+    """Each product's price on each sale against its last earlier sale."""
+    return prices.price_erosion(_rows(spark, tables_dir))
+
+
+def duplicate_customers(spark, tables_dir):
+    """Customers registered more than once, in the register or through sign-ups."""
+    return linkage.duplicate_customers(read_table(spark, tables_dir, "erp_customers"),
+                                       read_table(spark, tables_dir, "customer_signups"))
+
+
+def time_to_next_purchase(spark, tables_dir):
+    """How long customers stay away between purchases, counting those who are still away."""
+    return customers.time_to_next_purchase(_rows(spark, tables_dir))
+
+
 def unpriced_products(spark, tables_dir):
     """Products sold without a readable unit cost, with their sales."""
     return finance.unpriced_products(_rows(spark, tables_dir), read_table(spark, tables_dir, "product_costs"))

@@ -1,4 +1,4 @@
-"""Global ordering operators that never pull all rows into one task.
+"""Ordering operators that never pull all rows, or all rows of one key, into one task.
 
 A window with ``orderBy`` but no ``partitionBy`` moves every row into one
 partition.  ``global_row_number`` instead range-partitions and sorts the
@@ -34,3 +34,20 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
             .join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + pos + 1).cast("bigint"))
             .drop("_part", "_offset", "_mono_id"))
+
+
+def with_previous(df: DataFrame, key: str, order: list[str], values: list[str], name: str) -> DataFrame:
+    """Add a struct of ``values`` of the row just before, by ``order``, among those of the same ``key``.
+
+    It is null for a key's first row.  Rows are sorted by key and order over all tasks, so that one key
+    with most of the rows is spread as well; a part's first row of a key gets its values from the last
+    one of an earlier part.  ``key`` and ``order`` together must be unique and not null.
+    """
+    parts = materialize(df.orderBy(key, *order).withColumn("_part", F.spark_partition_id()), "in-order")
+    found = F.struct(*values)
+    near = parts.withColumn(name, F.lag(found).over(Window.partitionBy("_part", key).orderBy(*order)))
+    last = parts.groupBy(key, "_part").agg(F.max_by(found, F.struct(*order)).alias("_last"))
+    # One row for each key and part that has it.
+    before = last.select(key, "_part", F.lag("_last").over(Window.partitionBy(key).orderBy("_part")).alias("_before"))
+    return (near.join(before.where("_before is not null"), [key, "_part"], "left")
+            .withColumn(name, F.coalesce(name, "_before")).drop("_part", "_before").select(*df.columns, name))

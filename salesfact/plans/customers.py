@@ -1,4 +1,4 @@
-"""Customer analytics over the sales fact: cohorts and RFM scores."""
+"""Customer analytics over the sales fact: cohorts, RFM scores and times between purchases."""
 
 from __future__ import annotations
 
@@ -69,3 +69,23 @@ def customer_rfm_scores(rows: DataFrame, as_of: dt.date = dt.date(2025, 1, 1),
             .join(m.select("CodCliente", "m_score"), "CodCliente")
             .select("CodCliente", "recency_days", "frequency", "monetary",
                     "r_score", "f_score", "m_score"))
+
+
+def time_to_next_purchase(rows: DataFrame, walk_in: int = 1) -> DataFrame:
+    """The share of waits between a customer's purchase days that last longer than so many days.
+
+    The wait after a customer's last purchase is still open.  It counts as long as it has lasted, up to
+    the last sale of all, so customers who stay away for good are not left out (Kaplan-Meier estimate).
+    """
+    last = rows.agg(F.max("DataVenda").alias("last"))
+    days = rows.where(F.col("CodCliente") != walk_in).select("CodCliente", "DataVenda").distinct()
+    # A customer has at most one row per calendar day here.
+    following = F.lead("DataVenda").over(Window.partitionBy("CodCliente").orderBy("DataVenda"))
+    waits = days.withColumn("next", following).join(F.broadcast(last)).groupBy(
+        F.datediff(F.coalesce("next", "last"), "DataVenda").alias("days")).agg(
+        F.count(F.lit(1)).alias("waits"), F.count("next").alias("returned"))
+    # From here on there is one row per length in days.
+    longer = Window.orderBy(F.desc("days"))
+    at_risk = waits.withColumn("at_risk", F.sum("waits").over(longer)).where("returned > 0")
+    stayed = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("days"))
+    return at_risk.select("days", "at_risk", "returned", stayed.alias("still_away"))

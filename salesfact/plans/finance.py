@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,28 @@ def cost_of_goods(rows: DataFrame, costs: DataFrame) -> DataFrame:
         .alias("unpriced_units"))
 
 
+def cost_of_goods_at_sale_date(rows: DataFrame, costs: DataFrame) -> DataFrame:
+    """Cost of goods per product and month, each sale at the unit cost valid on its date.
+
+    A cost is valid from its first day until the next readable one begins.  Units are summed by day
+    before the lookup.  ``cost`` is null where no unit has a cost; units without one are reported apart.
+    """
+    following = F.lead("DATAVIGENCIA").over(Window.partitionBy("CODPRODUTO").orderBy("DATAVIGENCIA"))
+    valid = (costs.select("CODPRODUTO", "DATAVIGENCIA", parse_br_decimal(F.col("VALORCUSTO")).alias("unit_cost"))
+             .where("unit_cost is not null")
+             .select(F.col("CODPRODUTO").alias("_code"), F.col("DATAVIGENCIA").alias("_from"),
+                     following.alias("_until"), "unit_cost"))
+    daily = rows.groupBy("ANOVENDA", "MESVENDA", "CODPRODUTO", "DataVenda").agg(F.sum("UNI").alias("units"))
+    priced = daily.join(
+        bounded_broadcast(valid, 1_000_000),
+        (F.col("CODPRODUTO") == F.col("_code")) & (F.col("DataVenda") >= F.col("_from"))
+        & (F.col("_until").isNull() | (F.col("DataVenda") < F.col("_until"))), "left")
+    units = F.col("units").cast(UNITS)
+    return priced.groupBy("ANOVENDA", "MESVENDA", "CODPRODUTO").agg(
+        F.sum(units).cast(UNITS).alias("units"), F.sum(units * F.col("unit_cost")).cast(COST).alias("cost"),
+        F.sum(F.when(F.col("unit_cost").isNull(), units).otherwise(0)).cast(UNITS).alias("unpriced_units"))
+
+
 def unpriced_products(rows: DataFrame, costs: DataFrame) -> DataFrame:
     """Registered products sold without a readable unit cost, with their sales.
 

@@ -24,18 +24,25 @@ def duplicate_invoice_lines(lines: DataFrame) -> DataFrame:
 
     A twin is another line number on the same invoice whose other seven
     columns are all equal (NULL equal to NULL).  Twins are counted with an
-    aggregation and joined back on null-safe keys, so no group is collected.
+    aggregation and joined back by these columns as one text, so no group is
+    collected.  A line may also be delivered with different contents; then its
+    copies add up, and a line number equal to any of them is a twin.
     """
-    per_key = count_copies(lines.select(*LINE_COLUMNS))
-    body = [c for c in LINE_COLUMNS if c not in ("NF01SEQUENCIA", "NF02SEQUENCIA")]
-    twins = per_key.groupBy("NF01SEQUENCIA", *body).agg(
-        (F.countDistinct("NF02SEQUENCIA") - 1).alias("twins"))
-    repeated = per_key.where(F.col("copies") > 1)
-    cond = [repeated["NF01SEQUENCIA"] == twins["NF01SEQUENCIA"]] + [
-        repeated[c].eqNullSafe(twins[c]) for c in body]
-    return repeated.join(twins, cond, "left").select(
-        repeated["NF01SEQUENCIA"], repeated["NF02SEQUENCIA"], "copies",
-        F.coalesce(twins["twins"], F.lit(0)).cast("bigint").alias("twins"))
+    key = ["NF01SEQUENCIA", "NF02SEQUENCIA"]
+    body = F.to_json(F.struct(*[c for c in LINE_COLUMNS if c not in key]))
+    contents = count_copies(lines.select(*LINE_COLUMNS)).select(*key, body.alias("body"), "copies")
+    alike = contents.groupBy("NF01SEQUENCIA", "body").agg(F.count(F.lit(1)).alias("alike"))
+    found = (contents.join(alike, ["NF01SEQUENCIA", "body"]).groupBy(*key)
+             .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("contents"),
+                  (F.sum("alike") - F.count(F.lit(1))).alias("twins")).where(F.col("copies") > 1))
+    # Only lines with different contents can meet one other line number twice.
+    several = found.where(F.col("contents") > 1).select(*key).join(contents, key)
+    other = contents.select("NF01SEQUENCIA", "body", F.col("NF02SEQUENCIA").alias("other"))
+    twice = (several.join(other, ["NF01SEQUENCIA", "body"]).where(F.col("other") != F.col("NF02SEQUENCIA"))
+             .groupBy(*key, "other").agg((F.count(F.lit(1)) - 1).alias("more"))
+             .groupBy(*key).agg(F.sum("more").alias("more")))
+    return found.join(twice, key, "left").select(
+        *key, "copies", (F.col("twins") - F.coalesce("more", F.lit(0))).cast("bigint").alias("twins"))
 
 
 def extract_drop_report(headers: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:

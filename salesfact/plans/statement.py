@@ -109,10 +109,14 @@ def month_name(month: Column) -> Column:
 
 def statement_entries(files: DataFrame) -> DataFrame:
     """Dated amounts of the six input items: the first day of each month column,
-    in the year named by the four digits that start the file name."""
+    in the year named by the four digits that start the file name.
+
+    A file whose name doesn't start with a year can't be dated and has no entries.
+    """
     long_rows = _long_rows(files)
-    year = F.regexp_extract(F.substring_index(F.col("path"), "/", -1), r"^([0-9]{4})", 1).cast("int")
-    rows = long_rows.where(F.col("item").isin(*INPUT_ITEMS) & month_number(F.col("period")).isNotNull())
+    year = F.regexp_extract(F.substring_index(F.col("path"), "/", -1), r"^([0-9]{4})", 1).try_cast("int")
+    rows = long_rows.where(F.col("item").isin(*INPUT_ITEMS) & month_number(F.col("period")).isNotNull()
+                           & year.isNotNull())
     return rows.select("sheet_id", "item", F.make_date(year, month_number(F.col("period")), F.lit(1))
                        .alias("date"), "amount")
 

@@ -71,6 +71,12 @@ COMMISSIONS = _struct(
 
 STATEMENT_FILES = _struct(("sheet_id", CODE), ("path", TEXT), ("line_no", INT), ("line", TEXT))
 
+DATED_COSTS = _struct(("CODPRODUTO", CODE), ("DATAVIGENCIA", DATE), ("VALORCUSTO", TEXT))
+
+CUSTOMER_SIGNUPS = _struct(
+    ("CADASTRO", CODE), ("DATACADASTRO", DATE), ("NOME", TEXT), ("CNPJCPF", TEXT), ("FONE", TEXT),
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "invoice_headers": INVOICE_HEADERS,
     "invoice_lines": INVOICE_LINES,
@@ -84,6 +90,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "expense_ledger": EXPENSE_LEDGER,
     "commissions": COMMISSIONS,
     "statement_files": STATEMENT_FILES,
+    "dated_costs": DATED_COSTS,
+    "customer_signups": CUSTOMER_SIGNUPS,
 }
 
 # The 44 columns of the sales fact, in output order, with their types.
