@@ -4,8 +4,11 @@
 
     python -m salesfact refresh TABLES_DIR HISTORY [--start DATE] [--end DATE]
 
+    python -m salesfact refresh-from-database JDBC_URL HISTORY [--start DATE] [--end DATE]
+
 ``refresh`` adds the sales of a period, by default from 2023-01-01 to today, to the
 history stored at ``HISTORY`` and keeps a log beside it; it can be repeated at any time.
+``refresh-from-database`` reads the tables from the ERP database instead of a folder.
 ``JOB`` is a function name of ``salesfact.jobs`` (``python -m salesfact --list``
 prints them).  Jobs that store intermediate tables use ``spark.checkpoint.dir``.
 """
@@ -20,7 +23,7 @@ import sys
 from salesfact import jobs
 from salesfact.operators.filters import validate_period
 from salesfact.plans.extract import sales_extract
-from salesfact.plans.refresh import refresh_history
+from salesfact.plans.refresh import refresh_from_database, refresh_history
 from salesfact.session import build_session
 from salesfact.sources.tables import ErpTables
 
@@ -54,6 +57,12 @@ def main(argv: list[str] | None = None) -> int:
         added = refresh_history(spark, batch, args.output, f"{args.output.rstrip('/')}_log")
         print(f"{added} rows added")
         return 0
+    if args.job == "refresh-from-database" and args.output:
+        validate_period(args.start, args.end)
+        added = refresh_from_database(build_session(args.master), args.tables_dir, args.output, args.start,
+                                      args.end, f"{args.output.rstrip('/')}_log")
+        print(f"{added} rows added")
+        return 0
     if args.job not in available_jobs() or not args.tables_dir or not args.output:
         parser.error("give a known JOB, a TABLES_DIR and an OUTPUT folder")
     spark = build_session(args.master)
