@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from salesfact.operators.lineage import materialize
+
 # Letters, digits and everything outside ASCII make words; A-Z is lower-cased.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32
                     for c in range(256))
@@ -22,7 +24,7 @@ _WORD = re.compile(r"[0-9A-Za-z\u0080-\U0010ffff]+")
 # Every so many positions of a shard's text are kept to locate occurrences.
 SAMPLE = 8
 # Benchmark text that one pass over the documents searches for.
-PASS_CHARS = 16_000_000
+PASS_CHARS = 4_000_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -211,5 +213,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
         items.append((item[0], item[1]))
         size += len(item[1] or "")
         if size > PASS_CHARS:
-            found, items, size = _search_pass(found, Phrases(items, window)), [], 0
+            # Written, so that no worker holds the phrases of two passes.
+            found = materialize(_search_pass(found, Phrases(items, window)), "searched-documents")
+            items, size = [], 0
     return _search_pass(found, Phrases(items, window))

@@ -311,7 +311,12 @@ def train(documents: DataFrame) -> LanguageModel | None:
     """
     usable = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()
                              & F.col("doc_id").isNotNull() & ~held_out())
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    # Of a language with very many documents, only those with small hashes are ranked.
+    order, span = F.xxhash64("doc_id"), float(1 << 64)
+    counts = usable.groupBy("lang").agg(F.count("*").alias("texts"))
+    usable = usable.select("doc_id", "lang").join(F.broadcast(counts), "lang").where(
+        order.cast("double") + span / 2 <= 4 * LANGUAGE_ROWS / F.col("texts") * span)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id"))
     chosen = (usable.select("doc_id", "lang", rank.alias("rank")).where(F.col("rank") <= LANGUAGE_ROWS)
               .orderBy("rank", "lang").limit(TRAINING_ROWS).select("doc_id", "lang"))
 

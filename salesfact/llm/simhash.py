@@ -1,14 +1,16 @@
 """Near-duplicate documents by SimHash fingerprints a few bits apart.
 
-Fingerprints of 64 bits are cut into so few segments that, for two linked ones, some
-segment differs by at most one bit.  Every fingerprint is indexed by its whole segments
-and by each segment with one bit left out; fingerprints that meet under such a key are
-compared in full.  Only distinct fingerprints are compared, so copies cost nothing.
+Fingerprints of 64 bits are cut into so few pieces that, for two linked ones, some piece differs by
+at most one bit.  Every fingerprint is indexed by its whole pieces and by each piece with one bit
+left out; fingerprints that meet under such a key are compared in full.  A piece is one segment or,
+among very many fingerprints, several smaller ones, which make longer keys that fewer share.
+Only distinct fingerprints are compared, so copies cost nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from salesfact.llm.components import connected_components
+from salesfact.operators.components import connected_components
 from salesfact.operators.lineage import materialize
 
 BITS = 64
@@ -60,35 +62,50 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
         hashed, f"doc_id {key}, fingerprint long")
 
 
-def linked_fingerprints(distinct: DataFrame, distance: int = 4) -> DataFrame:
-    """Pairs u < v of ``distinct`` fingerprints at most ``distance`` bits apart, perhaps repeated.
+def pieces(distance: int, segments: int) -> list[int]:
+    """Bit masks of pieces of which two fingerprints so close have one in common but for one bit.
 
-    With distance // 2 + 1 segments, two fingerprints so close agree in one segment but for one
-    bit at most.  Where a segment differs in one bit, the side with a 0 there meets the side
-    with a 1, so a pair meets once a segment and not once for each of its bits.
+    With few segments each is a piece.  With more of them than ``distance``, all choices of as many
+    segments as stay whole but for one bit, however the differing bits lie.
     """
-    segments = distance // 2 + 1
     edges = [BITS * n // segments for n in range(segments + 1)]
     masks = [((1 << high) - (1 << low)) for low, high in zip(edges, edges[1:])]
-    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
-    whole = ", ".join(f"named_struct('part', {BITS + n}, 'rest', fingerprint & {m}L)"
-                      for n, m in enumerate(signed))
-    segment_of = [n for n, (low, high) in enumerate(zip(edges, edges[1:])) for _ in range(low, high)]
-    mask_of = ", ".join(f"{signed[n]}L" for n in segment_of)
-
-    def keys(bit: int, name: str) -> DataFrame:
-        wildcard = f"""transform(
-            filter(sequence(0, {BITS - 1}), p -> (shiftright(fingerprint, p) & 1) = {bit}),
-            p -> named_struct('part', p,
-                 'rest', fingerprint & element_at(array({mask_of}), p + 1) & ~shiftleft(1L, p)))"""
-        return distinct.select(
-            F.col("fingerprint").alias(name),
-            F.expr(f"inline(concat(array({whole}), {wildcard}))"))
+    return [sum(some) for some in combinations(masks, max(1, segments - distance + 1))]
+
+
+def best_segments(fingerprints: int, distance: int) -> int:
+    """The number of segments with the least keys and comparisons for so many fingerprints."""
+
+    def work(segments: int) -> float:
+        masks = pieces(distance, segments)
+        bits = masks[0].bit_count()
+        return fingerprints * len(masks) * bits + fingerprints ** 2 / 4 * len(masks) * bits / 2 ** (bits - 1)
+
+    return min([distance // 2 + 1, *range(distance + 1, distance + 4)], key=work)
+
+
+def linked_fingerprints(distinct: DataFrame, distance: int = 4, segments: int | None = None) -> DataFrame:
+    """Pairs u < v of ``distinct`` fingerprints at most ``distance`` bits apart, perhaps repeated.
+
+    Where a piece differs in one bit, the side with a 0 there meets the side with a 1, so a pair
+    meets once a piece and not once for each of its bits.  The links don't depend on ``segments``,
+    which is either distance // 2 + 1 or larger than ``distance``.
+    """
+    masks = pieces(distance, segments or best_segments(distinct.count(), distance))
+    signed = ", ".join(f"{m - (1 << BITS) if m >> (BITS - 1) else m}L" for m in masks)
+
+    def keys(side: str, name: str) -> DataFrame:
+        return distinct.select(F.col("fingerprint").alias(name), F.expr(f"""inline(flatten(transform(
+            array({signed}), (mask, n) -> concat(
+                array(named_struct('part', n * {BITS + 1} + {BITS}, 'rest', fingerprint & mask)),
+                transform(filter(sequence(0, {BITS - 1}), p -> (shiftright(mask & {side}, p) & 1) = 1),
+                          p -> named_struct('part', n * {BITS + 1} + p,
+                                            'rest', fingerprint & mask & ~shiftleft(1L, p)))))))"""))
 
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    a, b = keys(0, "a"), keys(1, "b")
-    return (a.join(b, (a.part == b.part) & (a.rest == b.rest) & near
-                   & ((a.part < BITS) | (F.col("a") < F.col("b"))))
+    a, b = keys("~fingerprint", "a"), keys("fingerprint", "b")
+    is_whole = F.col("part") % (BITS + 1) == BITS
+    return (a.join(b, ["part", "rest"]).where(near & (~is_whole | (F.col("a") < F.col("b"))))
             .select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")))
 
 

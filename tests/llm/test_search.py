@@ -7,10 +7,9 @@ import numpy as np
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from salesfact.llm.components import connected_components
 from salesfact.llm.decontaminate import character_spans, find_benchmark_passages, words_of
 from salesfact.llm.sharding import assign_shards
-from salesfact.llm.simhash import linked_fingerprints, near_duplicates, simhash
+from salesfact.llm.simhash import best_segments, linked_fingerprints, near_duplicates, simhash
 from salesfact.llm.topk import top_k
 from tests.llm.conftest import ODD_TEXTS
 
@@ -48,9 +47,10 @@ def test_every_close_pair_of_fingerprints_is_linked(spark):
         one = chance.getrandbits(64)
         prints |= {one} | {one ^ sum(1 << b for b in chance.sample(range(64), n)) for n in range(1, 7)}
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
-    for distance in (3, 4):
+    assert [best_segments(n, 4) for n in (10 ** 5, 10 ** 9)] == [3, 6]
+    for distance, segments in ((3, None), (4, None), (4, 5), (4, 6), (3, 4)):
         links = linked_fingerprints(spark.createDataFrame([(p,) for p in signed], "fingerprint long"),
-                                    distance)
+                                    distance, segments)
         expected = {(a, b) for a in signed for b in signed
                     if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= distance}
         assert {(r.u, r.v) for r in links.collect()} == expected
@@ -65,14 +65,6 @@ def test_near_duplicate_groups(odd_documents, no_documents):
     assert near_duplicates(no_documents).count() == 0
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
-    links = [(n, n + 1) for n in range(20)] + [(100, 100 + n) for n in range(1, 50)] + [(7, 7)]
-    random.Random(2).shuffle(links)
-    links = spark.createDataFrame(links, "u long, v long")
-    found = {r.u: r.v for r in connected_components(links).collect()}
-    assert found == {n: 0 for n in range(1, 21)} | {100 + n: 100 for n in range(1, 50)}
-
-
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr("salesfact.llm.topk.CANDIDATE_BLOCK", 30)
     chance = np.random.default_rng(4)
