@@ -1,8 +1,9 @@
 """Extract the main text of web pages with wrappers inferred from pages of the same host.
 
-A page is a stream of tags and text slots.  Streams of one host are aligned again and again:
-neighbouring repeats fold into repeated groups, and what only some pages have becomes
-optional.  The result is a union-free regular expression, the host's wrapper, whose text
+A page is a tree of elements, each with a stream of tags and text slots.  Streams of the same element
+on a host's pages are aligned again and again: neighbouring repeats fold into repeated groups, what
+only some pages have becomes optional, and what comes in varying order becomes one repeated group.
+The result is a union-free regular expression for every element, the host's wrapper, whose text
 slots carry what all its pages put there.  From that each slot is kept as main text or not.
 """
 
@@ -12,7 +13,7 @@ import html
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache
 from zlib import crc32
@@ -30,8 +31,9 @@ _TOKEN = re.compile(
     r".*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.I | re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-# Names such as "has-sidebar" tell what else a page has, not what the element is.
-_HAS_NAME = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S*", re.I)
+# Names such as "has-sidebar" and "comments-open" tell what else a page has, not what the element is.
+_HAS_NAME = re.compile(r"(?<!\S)(?:(?:has|with|without|no)[-_]\S*|\S*[-_](?:free|open|closed|enabled|disabled)(?!\S))",
+                       re.I)
 _SPLIT_NAME = re.compile(r"[^a-z]+|(?<=[a-z])(?=[A-Z])")
 
 # Elements inside a line of text; all others start a new block.
@@ -48,8 +50,9 @@ ASIDE_NAMES = frozenset(
     "related respond search share sharing sidebar social sponsor sponsored subscribe toolbar "
     "widget".split())
 MAIN = frozenset(("article", "main"))
-# A name marks an element as aside if the text outside it comes to this share of its own.
-OUTSIDE_SHARE = 0.1
+# Names of what others wrote: next to any text of the page's own, this is never main text.
+FOREIGN_NAMES = frozenset("ad ads advert advertisement adverts comment comments disqus promo promotion respond "
+                          "sponsor sponsored".split())
 # Paragraphs close one another, as do list items and cells, when their end tag is left out.
 _CLOSED_BY_NEXT = {name: group for group in (
     frozenset(("p",)), frozenset(("li",)), frozenset(("dt", "dd")), frozenset(("tr",)),
@@ -60,9 +63,13 @@ _CLOSED_BY_NEXT = {name: group for group in (
 _TEXT_ELEMENTS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote table thead tbody tfoot tr "
                            "th td caption figure figcaption".split())
 _HEADING = re.compile(r"(?:^|/)h[1-6](?:\.[^/]*)?$")
+_PARAGRAPH = re.compile(r"(?:^|/)(?:p|pre|blockquote)(?:\.[^/]*)?(?:/|$)")
 _REPEATS = re.compile(r"(.{1,24}?)\1+", re.S)
 # Groups that the partial wrappers of a host are joined in first.
 MERGE_PARTS = 64
+# Elements inside one another; as in browsers, deeper ones count as neighbours.
+MOST_DEPTH = 200
+TEXT = "#"
 
 
 def _step(tag: str, attributes: str) -> str:
@@ -74,14 +81,17 @@ def _step(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(words)]) if words else tag
 
 
-def read_page(source: str | None) -> tuple[list[str], list[tuple[str, str, int]]]:
-    """A page's stream of tokens and its blocks: the slot, the text and its characters in links.
+def read_page(source: str | None) -> tuple[dict[str, set[tuple]], list[tuple[str, str, int]]]:
+    """A page's streams by element and its blocks: the slot, the text and its characters in links.
 
-    A slot is named by the path of open elements.  Character references are decoded and white
-    space becomes one space.  Markup that is not closed, or closed twice, is tolerated.
+    Elements and slots are named by the path of open elements.  Character references are decoded and
+    white space becomes one space.  Markup that is not closed, or closed twice, is tolerated.
     """
     source = source or ""
-    stack, stream = [], []
+    # Of each open element: its tag, its path, and the tags and text slots in it.
+    stack: list[tuple[str, str, list[str]]] = [("", "", [])]
+    streams: dict[str, set[tuple]] = {}
+    names: dict[str, str] = {}
     blocks: list[tuple[str, str, int]] = []
     parts: list[str] = []
     links, in_link, at = 0, False, 0
@@ -90,12 +100,16 @@ def read_page(source: str | None) -> tuple[list[str], list[tuple[str, str, int]]
         nonlocal links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            slot = "/".join(stack)
-            blocks.append((slot, text, links))
-            stream.append("#" + slot)
+            blocks.append((stack[-1][1], text, links))
+            stack[-1][2].append(TEXT)
         parts.clear()
         links = 0
 
+    def leave(depth: int) -> None:
+        while len(stack) > depth:
+            _, path, inside = stack.pop()
+            streams.setdefault(path, set()).add(_folded(tuple(inside)))
+
     for token in _TOKEN.finditer(source):
         if token.start() > at:
             parts.append(source[at:token.start()])
@@ -113,23 +127,32 @@ def read_page(source: str | None) -> tuple[list[str], list[tuple[str, str, int]]
         close()
         in_link = False
         if token[2]:
-            names = [s.partition(".")[0] for s in stack]
-            if tag in names:
-                del stack[len(names) - 1 - names[::-1].index(tag):]
-                stream.append("/" + tag)
+            for depth in range(len(stack) - 1, 0, -1):
+                if stack[depth][0] == tag:
+                    leave(depth)
+                    break
             continue
         if tag in VOID or token[4].endswith("/"):
             continue
-        if stack and stack[-1].partition(".")[0] in _CLOSED_BY_NEXT.get(tag, ()):
-            stream.append("/" + stack.pop().partition(".")[0])
-        stack.append(_step(tag, token[4]))
-        stream.append(stack[-1])
+        if stack[-1][0] in _CLOSED_BY_NEXT.get(tag, ()):
+            leave(len(stack) - 1)
+        leave(MOST_DEPTH)
+        step = _step(tag, token[4])
+        path = f"{stack[-1][1]}/{step}" if len(stack) > 1 else step
+        stack[-1][2].append(step)
+        stack.append((tag, names.setdefault(path, path), []))
     parts.append(source[at:])
     close()
-    return stream, blocks
+    leave(0)
+    return streams, blocks
+
 
+@lru_cache(1 << 14)
+def _folded(stream: tuple[str, ...]) -> tuple:
+    return folded(stream)
 
-def folded(stream: list[str]) -> tuple:
+
+def folded(stream: Sequence[str]) -> tuple:
     """A stream with neighbouring repeats folded into groups, the innermost first.
 
     The result's nodes are tokens and tuples; a tuple is a group that may repeat.
@@ -188,6 +211,33 @@ def aligned(a: tuple, b: tuple) -> tuple:
     return tuple(out)
 
 
+def settled(pattern: tuple) -> tuple:
+    """A pattern where no token is in two places: all between them becomes one repeated group.
+
+    What comes in varying order is thus matched whatever the order, and a pattern never has more
+    nodes than there are different tokens.
+    """
+    first: dict[str, int] = {}
+    last: dict[str, int] = {}
+    for n, (node, _) in enumerate(pattern):
+        for token in _tokens((node,)):
+            first.setdefault(token, n)
+            last[token] = n
+    out, at = [], 0
+    while at < len(pattern):
+        end = n = at
+        while n <= end:
+            end = max([end, *(last[token] for token in _tokens((pattern[n][0],)))])
+            n += 1
+        if end == at:
+            out.append(pattern[at])
+        else:
+            part = pattern[at:end + 1]
+            out.append((tuple(dict.fromkeys(_tokens(node for node, _ in part))), all(o for _, o in part)))
+        at = end + 1
+    return tuple(out)
+
+
 @lru_cache(1 << 14)
 def _in_aside(slot: str) -> bool:
     return any(step.partition(".")[0] in ASIDE for step in slot.split("/"))
@@ -202,20 +252,22 @@ def _container(slot: str) -> str:
 
 
 class Wrapper:
-    """A host's pattern and, by text slot, what its pages hold there."""
+    """A host's pattern for each element and, by text slot, what its pages hold there."""
 
     def __init__(self) -> None:
-        self.pattern: tuple | None = None
+        self.patterns: dict[str, tuple] = {}
         # By slot: blocks, characters, characters in links, a checksum of one text, whether it
         # varies, a checksum of one page, whether pages of other content have it too.
         self.slots: dict[str, list] = {}
         self._seen: set[int] = set()
 
-    def add_page(self, stream: list[str], blocks: list[tuple[str, str, int]]) -> None:
-        nodes = folded(stream)
-        if hash(nodes) not in self._seen:
-            self._seen.add(hash(nodes))
-            self._align(tuple((node, False) for node in nodes))
+    def add_page(self, streams: dict[str, set[tuple]], blocks: list[tuple[str, str, int]]) -> None:
+        for path, found in streams.items():
+            for stream in found:
+                sign = hash((path, stream))
+                if sign not in self._seen:
+                    self._seen.add(sign)
+                    self._align(path, tuple((node, False) for node in stream))
         page = 0
         for slot, text, _ in blocks:
             if not _in_aside(slot):
@@ -226,16 +278,30 @@ class Wrapper:
 
     def add(self, other: str) -> None:
         """Take in a wrapper of other pages, as ``dump`` wrote it."""
-        pattern, slots = json.loads(other)
-        self._align(tuple((_frozen(node), optional) for node, optional in pattern))
+        patterns, slots = json.loads(other)
+        for path, pattern in patterns.items():
+            self._align(path, tuple((_frozen(node), optional) for node, optional in pattern))
         for slot, found in slots.items():
             self._fill(slot, found)
 
     def dump(self) -> str:
-        return json.dumps([self.pattern or (), self.slots], ensure_ascii=False)
-
-    def _align(self, pattern: tuple) -> None:
-        self.pattern = pattern if self.pattern is None else aligned(self.pattern, pattern)
+        return json.dumps([self.patterns, self.slots], ensure_ascii=False)
+
+    def _align(self, path: str, pattern: tuple) -> None:
+        held = self.patterns.get(path)
+        self.patterns[path] = settled(pattern if held is None else aligned(held, pattern))
+
+    def _text_slots(self) -> Iterator[str]:
+        """All text slots in the order of the patterns."""
+        todo = [""]
+        while todo:
+            path = todo.pop()
+            if path.endswith(TEXT):
+                yield path[:-1]
+                continue
+            inside = dict.fromkeys(_tokens(node for node, _ in self.patterns.get(path, ())))
+            todo += [path + TEXT if token == TEXT else f"{path}/{token}" if path else token
+                     for token in reversed(inside)]
 
     def _fill(self, slot: str, found: list) -> None:
         held = self.slots.setdefault(slot, found)
@@ -256,10 +322,7 @@ class Wrapper:
         inside, elsewhere = [], []
         varying = {_container(slot) for slot, (_, size, links, _, varies, *_) in self.slots.items()
                    if varies and 2 * links <= size and not _in_aside(slot)}
-        for token in _tokens(node for node, _ in self.pattern or ()):
-            slot = token[1:]
-            if token[0] != "#" or slot not in self.slots or slot in inside or slot in elsewhere:
-                continue
+        for slot in self._text_slots():
             if _in_aside(slot):
                 continue
             steps = [step.split(".") for step in slot.split("/")]
@@ -283,24 +346,29 @@ def _doubtful(slot: str) -> tuple[str, ...]:
 def _without_asides(blocks: dict[int, tuple[str, str]]) -> dict[int, tuple[str, str]]:
     """Blocks (slot, text) but for those in forms and named elements with other text outside.
 
-    An element that holds nearly all text is no aside, whatever its name; then the elements in it
-    are judged.  Headings alone are no other text.
+    Adverts and comments go beside any other text, however short; for other names this has to be a
+    paragraph, unless the element has none itself.  Headings alone are no other text.  Where there
+    is none, the largest element is the main text's, whatever its name; then those in it are judged.
     """
     size: Counter[str] = Counter()
     for slot, text in blocks.values():
         size[slot] += len(text)
     doubts = {slot: _doubtful(slot) for slot in size}
     while any(doubts.values()):
-        outside = sum(size[slot] for slot, above in doubts.items()
-                      if not above and not _HEADING.search(slot))
-        held: Counter[str] = Counter()
+        outside = [slot for slot, above in doubts.items() if not above and not _HEADING.search(slot)]
+        has_paragraph = any(map(_PARAGRAPH.search, outside))
+        held: dict[str, list[str]] = {}
         for slot, above in doubts.items():
             if above:
-                held[above[0]] += size[slot]
-        least = OUTSIDE_SHARE * max(held.values())
-        doubts = {slot: above[1:] if above and held[above[0]] >= least else above
-                  for slot, above in doubts.items()
-                  if not above or outside < OUTSIDE_SHARE * held[above[0]]}
+                held.setdefault(above[0], []).append(slot)
+        foreign = {name: not FOREIGN_NAMES.isdisjoint(name.rpartition("/")[2].split(".")[1:]) for name in held}
+        asides = {name for name, slots in held.items() if has_paragraph or outside and (
+            foreign[name] or not any(_PARAGRAPH.search(slot[len(name):]) for slot in slots))}
+        if asides:
+            doubts = {slot: above for slot, above in doubts.items() if not above or above[0] not in asides}
+        else:
+            main = max(held, key=lambda name: (not foreign[name], sum(size[slot] for slot in held[name])))
+            doubts |= {slot: doubts[slot][1:] for slot in held[main]}
     return {n: block for n, block in blocks.items() if block[0] in doubts}
 
 

@@ -1,5 +1,6 @@
 """Page texts, personal data, toxicity and the pipeline on small invented texts."""
 
+import random
 import re
 
 import numpy as np
@@ -7,7 +8,8 @@ import numpy as np
 import corpus_pipeline
 from salesfact.llm.personal_data import KINDS, find_personal_data, find_spans, mask, plain_spans
 from salesfact.llm.toxicity import fit, held_out, score_toxicity, train, word_features
-from salesfact.llm.wrappers import Wrapper, aligned, extract_main_text, folded, main_text, read_page
+from salesfact.llm.wrappers import (Wrapper, aligned, extract_main_text, folded, main_text, read_page,
+                                     settled)
 from tests.llm.conftest import ODD_TEXTS
 
 PAGE = ("<!DOCTYPE html><title>T</title><header>Site</header><nav><ul><li><a href=/a>A</a><li>B</ul></nav>"
@@ -79,6 +81,38 @@ def test_an_empty_svg_tag_ends_at_once():
             == page_texts(f"<p>Be{icon}fore</p><p>after</p><p>end")
 
 
+def test_comments_and_adverts_of_any_length_are_left_out():
+    thread = "".join(f"<p>Reader {n} has a lot to say about all this</p>" for n in range(200))
+    for story in ("<p>Short.</p>", "<div>Short.</div>", "Short."):
+        for name in ("comments", "ad", "disqus thread"):
+            for page in ("<article><h1>Head</h1>{}<div class='{}'>{}</div></article>",
+                         "<div class=post><h1>Head</h1>{}</div><div id='{}'>{}</div>",
+                         "<div class='post comments-open'><h1>Head</h1>{}<div id='{}'>{}</div></div>"):
+                assert page_texts(page.format(story, name, thread)) == ["Head Short."], page
+
+
+def test_patterns_stay_small_on_pages_of_varying_order():
+    chance, wrapper = random.Random(1), Wrapper()
+    kinds = [f"k{chr(97 + n // 26)}{chr(97 + n % 26)}" for n in range(40)]
+    for n in range(2000):
+        chance.shuffle(kinds)
+        wrapper.add_page(*read_page("<article>" + "".join(f"<div class={k}>{k} {n}</div>" for k in kinds) + "</article>"))
+    assert sum(len(pattern) for pattern in wrapper.patterns.values()) < 100 and len(wrapper.main_slots()[0]) == 40
+
+
+def test_pages_with_very_many_open_elements():
+    streams, blocks = read_page("".join(f"<div>{n}" for n in range(100_000)))
+    assert " ".join(text for _, text, _ in blocks) == " ".join(map(str, range(100_000)))
+    assert len({id(slot) for slot, _, _ in blocks}) == len({slot for slot, _, _ in blocks}) == len(streams) - 1 < 201
+
+
+def test_patterns_settle():
+    plain = lambda text: tuple((c, False) for c in text)
+    assert settled(plain("abc")) == plain("abc")
+    assert settled(plain("xabcay")) == (("x", False), (("a", "b", "c"), False), ("y", False))
+    assert settled((("a", True), (("b", "a"), True), ("c", False))) == ((("a", "b"), True), ("c", False))
+
+
 def test_wrappers_fold_repeats_and_mark_optional_parts():
     assert folded(list("abcabcabcd")) == (("a", "b", "c"), "d")
     assert folded(list("xaabaab")) == ("x", (("a",), "b"))
