@@ -23,6 +23,8 @@ _EVENTS = 3 + 17            # order 2, 1 or 0 holds, or the bit length of the id
 _SCALE = 12                 # odds add up to 2 ** _SCALE
 _REFRESH = 1024             # ids between two updates of the odds, once as many are known
 _COUNTED = (32, 128, 512, 2048)     # ids after which order 0 counts them; powers of two
+_FIELD = 20                 # bits of each number that tells of a run
+_FIELD_MASK = (1 << _FIELD) - 1
 _WORD = 28                  # bits written at a time; the coder's window has two words
 _WORD_MASK = np.uint64((1 << _WORD) - 1)
 _U = np.uint64
@@ -31,10 +33,10 @@ _LENGTH = np.zeros(MAX_ID + 1, np.int64)
 for _bits in range(16):
     _LENGTH[1 << _bits:] += 1
 _LOWER = np.maximum(np.arange(_EVENTS) - 4, 0).astype(np.uint64)    # lower bits after an event
-_EVENT_OF = 3 + _LENGTH
 _LEAST = np.where(np.arange(_EVENTS) > 3, 1 << np.maximum(np.arange(_EVENTS) - 4, 0), 0)
 _HELD = 2 * np.minimum(np.arange(_EVENTS), 2)
-_LOWER_OF = (np.arange(MAX_ID + 1) - _LEAST[_EVENT_OF]).astype(np.uint64)
+# For every id the event of its bit length, and above that its lower bits.
+_CODE_OF = (3 + _LENGTH | np.arange(MAX_ID + 1) - _LEAST[3 + _LENGTH] << 8).astype(np.int32)
 
 
 class _Model:
@@ -49,7 +51,6 @@ class _Model:
         self.seen: list[np.ndarray] = []
         self.known, self.next_refresh = 0, 16
         self.lower = _LOWER.copy()
-        # Order 0: each block's ids in order, where the run of equal ones begins, and its length.
         self.counted = 0
         self._refresh()
 
@@ -72,26 +73,25 @@ class _Model:
         """Let order 0 know the ids so far, a column for each block."""
         size = self.counted = len(ids)
         self.lower[2] = size.bit_length() - 1
-        ordered = np.sort(np.ascontiguousarray(ids.T), axis=1)
+        ordered = np.sort(np.ascontiguousarray(ids.T), axis=1, kind="stable")    # a radix sort
         fresh = np.ones(ordered.shape, bool)
         fresh[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
-        self.ordered, self.bases = ordered.reshape(-1), np.arange(self.blocks) * size
-        self.runs = np.flatnonzero(fresh)
-        self.run_size = np.diff(self.runs, append=ordered.size)
+        # Runs of equal ids: the id, the place in its block and the length, all in one number.
+        begin = np.flatnonzero(fresh)
+        self.run_size = np.diff(begin, append=ordered.size)
+        self.run_ids, self.run_block = ordered.reshape(-1)[begin], (begin // size).astype(np.int32)
+        self.runs = self.run_ids | begin % size << _FIELD | self.run_size << 2 * _FIELD
 
     def count_for_encoding(self, ids: np.ndarray) -> None:
         self._count(ids)
-        block, first = np.divmod(self.runs, self.counted)
         self.run_of = np.full(self.blocks * _ID_SLOTS, len(self.runs), np.int32)    # none
-        self.run_of[block * _ID_SLOTS + (self.ordered[self.runs] & _ID_SLOTS - 1)] = np.arange(len(self.runs))
-        self.run_ids = np.append(self.ordered[self.runs].astype(np.int32), -1)
-        self.run_first, self.run_size = (np.append(a, 0).astype(np.uint64) for a in (first, self.run_size))
+        self.run_of[self.run_block * _ID_SLOTS + (self.run_ids & _ID_SLOTS - 1)] = np.arange(len(self.runs))
+        self.runs = np.append(self.runs, _FIELD_MASK)
 
     def count_for_decoding(self, ids: np.ndarray) -> None:
         self._count(ids)
+        self.bases = np.arange(self.blocks) * self.counted
         self.run_at = np.repeat(np.arange(len(self.runs), dtype=np.int32), self.run_size)
-        self.run_first = (self.runs % self.counted).astype(np.uint64)
-        self.run_size = self.run_size.astype(np.uint64)
 
     def predict(self, before: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The predictions of order 2 and 1 after the last two ids."""
@@ -143,13 +143,14 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     for step, count in enumerate(live.tolist()):
         now = ids[step, :count].astype(np.int64)
         second, first = model.predict(before[:count], earlier[:count])
-        event, lower, size = _EVENT_OF.take(now), _LOWER_OF.take(now), None
+        code, size = _CODE_OF.take(now), None
+        event, lower = (code & 0xFF).astype(np.int64), (code >> 8).astype(np.int64)
         if model.counted:
-            run = model.run_of.take(slots[:count] + (now & _ID_SLOTS - 1))
-            known = model.run_ids.take(run) == now
-            size = model.run_size.take(run)
+            run = model.runs.take(model.run_of.take(slots[:count] + (now & _ID_SLOTS - 1)))
+            known = (run & _FIELD_MASK) == now
+            size = (run >> 2 * _FIELD).view(np.uint64)
             np.copyto(event, 2, where=known)
-            np.copyto(lower, model.run_first.take(run), where=known)
+            np.copyto(lower, run >> _FIELD & _FIELD_MASK, where=known)
         np.copyto(event, 1, where=first == now)
         np.copyto(event, 0, where=second == now)
         place = model.row * _EVENTS + event
@@ -159,7 +160,8 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
         a += (odds & _U(0xFFFF)) * w
         w *= odds >> _U(16)
         w >>= model.lower.take(event)
-        a += lower * (event > 1) * w
+        lower *= event > 1
+        a += lower.view(np.uint64) * w
         if size is not None:
             np.multiply(w, size, out=w, where=event == 2)
         over = np.flatnonzero(a >> _U(2 * _WORD))
@@ -223,11 +225,11 @@ def decode_blocks(codes: list[bytes], lengths: list[int]) -> list[np.ndarray]:
         now = _LEAST.take(event) + lower.astype(np.int64)
         if model.counted:
             known = np.flatnonzero(event == 2)
-            run = model.run_at.take(model.bases.take(known) + now.take(known))
-            now[known] = model.ordered.take(model.runs.take(run))
-            lower[known] = model.run_first.take(run)
+            run = model.runs.take(model.run_at.take(model.bases.take(known) + now.take(known)))
+            now[known] = run & _FIELD_MASK
+            lower[known] = run >> _FIELD & _FIELD_MASK
             v -= lower * w
-            w[known] *= model.run_size.take(run)
+            w[known] *= (run >> 2 * _FIELD).view(np.uint64)
         else:
             v -= lower * w
         np.copyto(now, first, where=event == 1)
