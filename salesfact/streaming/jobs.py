@@ -84,7 +84,7 @@ def refresh_from_extract_files(spark: SparkSession, extract_landing: str, histor
 
 
 DAILY_SCHEMA = "DataVenda date, invoices bigint, units decimal(38,3), value decimal(38,5), year int"
-DELTA_SCHEMA = "DataVenda date, invoices bigint, units decimal(38,3), value decimal(38,5), batch_id long"
+DELTA_SCHEMA = "DataVenda date, invoices bigint, units decimal(38,3), value decimal(38,5), batch_id long, month int"
 
 
 def daily_sales_stream(spark: SparkSession, header_landing: str, static: ErpTables,
@@ -94,9 +94,9 @@ def daily_sales_stream(spark: SparkSession, header_landing: str, static: ErpTabl
     Each arriving header is one invoice: it is joined to static per-invoice
     line totals, stored sorted by invoice key so that a micro-batch reads
     only its own key range.  A micro-batch writes its per-day contribution
-    under its batch id (overwritten on replay), then recomputes the totals
-    of the days it touched from all contributions and rewrites just those
-    days in the totals table.  Late invoices simply touch older days.
+    under its batch id (overwritten on replay) and sale month, then recomputes
+    the totals of the days it touched from the contributions to their months and
+    rewrites just those days in the totals table.  Late invoices simply touch older days.
     """
     totals = _sorted_by_invoice(extract.invoice_line_totals(extract.line_copies(static.lines)),
                                 "stream-invoice-totals")
@@ -112,11 +112,15 @@ def daily_sales_stream(spark: SparkSession, header_landing: str, static: ErpTabl
             F.count(F.lit(1)).alias("invoices"),
             F.sum("units").cast("decimal(38,3)").alias("units"),
             F.sum("value").cast("decimal(38,5)").alias("value"))
-        delta.write.mode("overwrite").parquet(f"{deltas_path}/batch_id={batch_id}")
-        days = spark.read.parquet(f"{deltas_path}/batch_id={batch_id}").select("DataVenda").distinct()
+        month = F.year("DataVenda") * 100 + F.month("DataVenda")
+        (delta.withColumn("month", month).repartition("month").write.mode("overwrite").partitionBy("month")
+         .parquet(f"{deltas_path}/batch_id={batch_id}"))
         all_deltas = spark.read.schema(DELTA_SCHEMA).parquet(deltas_path).where(
             F.col("batch_id") <= batch_id)
-        touched = all_deltas.join(F.broadcast(days), "DataVenda", "left_semi")
+        days = all_deltas.where(F.col("batch_id") == batch_id).select("DataVenda", "month").distinct()
+        months = [row.month for row in days.select("month").distinct().collect()]    # twelve a year at most
+        all_deltas = all_deltas.where(F.col("month").isin(months))
+        touched = all_deltas.join(F.broadcast(days), ["DataVenda", "month"], "left_semi")
         recomputed = touched.groupBy("DataVenda").agg(
             F.sum("invoices").cast("bigint").alias("invoices"),
             F.sum("units").cast("decimal(38,3)").alias("units"),
