@@ -10,12 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesfact.plans import (baskets, customers, extract, finance, invoices, linkage, models, prices, quality,
                              refresh, reports, sketches, statement)
 from salesfact.operators.filters import validate_period
 from salesfact.session import work_dir
-from salesfact.sources import history, history_csv
+from salesfact.sources import history, history_csv, statement_files
 from salesfact.sources.tables import ErpTables, read_table
 
 # Sale dates covered by the ERP tables; the extract's default period.
@@ -386,6 +387,15 @@ def statement_consistency_check(spark, tables_dir):
     return statement.statement_consistency_check(statement_to_long(spark, tables_dir))
 
 
+def publish_income_statement(spark, tables_dir):
+    """Publish each year's statement as a formatted Latin-1 file, and read the files' lines back."""
+    path = work_dir(spark, "published-statements")
+    lines = statement.statement_file_lines(income_statement_from_sales(spark, tables_dir))
+    statement_files.write_statement_files(lines, path)
+    published = statement_files.read_statement_files(spark, path)
+    return published.select(F.col("sheet_id").cast("int").alias("year"), "line_no", "line")
+
+
 # --- the stored sales history -----------------------------------------------------------------
 
 # Periods of the three scheduled refresh runs: a year, an overlapping year, an empty month.

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from salesfact.session import work_dir
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", folder: str | None = None) -> DataFrame:
+    """Write ``df`` and read it back, from a new folder of its own or from ``name`` in ``folder``."""
     spark = df.sparkSession
-    path = work_dir(spark, name)
+    path = work_dir(spark, name) if folder is None else f"{folder}/{name}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -185,6 +185,32 @@ def statement_report(shares: DataFrame, keys: list[str]) -> DataFrame:
     return g.select(*keys, order.alias("item_order"), "item", *cols)
 
 
+def statement_file_lines(shares: DataFrame) -> DataFrame:
+    """Each year's statement as the numbered lines of its formatted file.
+
+    ``shares`` has one row per year, period and item, months by name or number.  The first line
+    names the year's months in calendar order and the total; the nine items follow in statement
+    order.  Items without a share leave those fields empty and end with their total.  Amounts and
+    shares are rounded once, halves away from zero.  Rows without a year belong to no file.
+    """
+    month = F.coalesce(F.col("period").try_cast("int"), month_number(F.col("period")))
+    name = F.when(month.isNull(), F.lit(TOTAL)).otherwise(month_name(month))
+    cells = shares.where(F.col("year").isNotNull()).select(
+        "year", "item", F.coalesce(month, F.lit(len(MONTHS) + 1)).alias("place"), name.alias("name"),
+        format_currency(F.round("amount", 0)).alias("amount"), format_percent(F.round("pct", 0)).alias("share"))
+    last_alone = F.col("item").isin(*NO_SHARE_ITEMS) & (F.col("place") > len(MONTHS))
+    texts = cells.select("year", "item", "place", F.when(last_alone, F.col("amount")).otherwise(
+        F.concat_ws(";", "amount", "share")).alias("text"))
+    # The names of the periods are the same for every item; any one gives the first line.
+    header = cells.where(F.col("item") == GROSS).select(
+        "year", F.lit("").alias("item"), "place", F.format_string("%s;%s(%%)", "name", "name").alias("text"))
+    in_order = F.array_sort(F.collect_list(F.struct("place", "text")))
+    line = F.concat_ws(";", F.col("item"), F.array_join(in_order.getField("text"), ";"))
+    number = F.array_position(F.array(*[F.lit(i) for i in ["", *ITEMS]]), F.col("item"))
+    return header.unionByName(texts).groupBy("year", "item").agg(line.alias("line")).select(
+        F.col("year").cast("int"), number.cast("int").alias("line_no"), "line")
+
+
 def statement_consistency_check(long_rows: DataFrame) -> DataFrame:
     """Per file: months, subtotal cells off by more than 1 real, totals unequal to the
     sum of months, and percent cells unequal to the rounded share of net revenue."""
