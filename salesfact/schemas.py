@@ -37,6 +37,9 @@ INVOICE_LINES = _struct(
     ("NF02VALORIPI", MONEY),
 )
 
+# Invoice lines with the time they were recorded, as they arrive one by one.
+RECORDED_LINES = T.StructType(INVOICE_LINES.fields + [T.StructField("NF02GRAVACAO", T.TimestampNTZType(), True)])
+
 ERP_CUSTOMERS = _struct(
     ("CLIENCODIGO", CODE), ("CLIENNOME", TEXT), ("CLIENFANTASIA", TEXT), ("CLIENCNPJCPF", TEXT),
     ("CLIENFONECOMERCIAL", TEXT), ("CLIENFONECELULAR", TEXT), ("CLIENENDERECO", TEXT),
@@ -80,6 +83,7 @@ CUSTOMER_SIGNUPS = _struct(
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "invoice_headers": INVOICE_HEADERS,
     "invoice_lines": INVOICE_LINES,
+    "recorded_lines": RECORDED_LINES,
     "erp_customers": ERP_CUSTOMERS,
     "finished_products": FINISHED_PRODUCTS,
     "sales_reps": SALES_REPS,

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["invoice_headers", "invoice_lines", "erp_customers", "finished_products", "sales_reps",
           "rep_group_map", "rep_groups", "chart_accounts", "product_costs", "expense_ledger",
-          "commissions", "statement_files", "dated_costs", "customer_signups"]
+          "commissions", "statement_files", "dated_costs", "customer_signups", "recorded_lines"]
 
 
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
