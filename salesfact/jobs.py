@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesfact.plans import (baskets, customers, extract, finance, invoices, linkage, models, prices, quality,
+from salesfact.plans import (baskets, breaks, customers, extract, finance, invoices, linkage, models, prices, quality,
                              refresh, reports, sketches, statement)
 from salesfact.operators.filters import validate_period
 from salesfact.session import work_dir
@@ -500,6 +500,11 @@ def product_sales_trend(spark, tables_dir):
     return models.product_sales_trend(_rows(spark, tables_dir))
 
 
+def sales_breaks(spark, tables_dir):
+    """Months from which a product's monthly units shifted to another level for good."""
+    return breaks.sales_breaks(_rows(spark, tables_dir))
+
+
 def product_demand_forecast(spark, tables_dir):
     """Units per product for the next three months."""
     return models.product_demand_forecast(_rows(spark, tables_dir))

@@ -199,15 +199,16 @@ def statement_file_lines(shares: DataFrame) -> DataFrame:
         "year", "item", F.coalesce(month, F.lit(len(MONTHS) + 1)).alias("place"), name.alias("name"),
         format_currency(F.round("amount", 0)).alias("amount"), format_percent(F.round("pct", 0)).alias("share"))
     last_alone = F.col("item").isin(*NO_SHARE_ITEMS) & (F.col("place") > len(MONTHS))
-    texts = cells.select("year", "item", "place", F.when(last_alone, F.col("amount")).otherwise(
-        F.concat_ws(";", "amount", "share")).alias("text"))
-    # The names of the periods are the same for every item; any one gives the first line.
-    header = cells.where(F.col("item") == GROSS).select(
-        "year", F.lit("").alias("item"), "place", F.format_string("%s;%s(%%)", "name", "name").alias("text"))
+    own = F.struct("item", F.when(last_alone, F.col("amount")).otherwise(F.concat_ws(";", "amount", "share"))
+                   .alias("text"))
+    # Every item has the same periods, so one of them also gives the first line their names.
+    named = F.struct(F.lit("").alias("item"), F.format_string("%s;%s(%%)", "name", "name").alias("text"))
+    texts = cells.select("year", "place", F.inline(
+        F.when(F.col("item") == GROSS, F.array(named, own)).otherwise(F.array(own))))
     in_order = F.array_sort(F.collect_list(F.struct("place", "text")))
     line = F.concat_ws(";", F.col("item"), F.array_join(in_order.getField("text"), ";"))
     number = F.array_position(F.array(*[F.lit(i) for i in ["", *ITEMS]]), F.col("item"))
-    return header.unionByName(texts).groupBy("year", "item").agg(line.alias("line")).select(
+    return texts.groupBy("year", "item").agg(line.alias("line")).select(
         F.col("year").cast("int"), number.cast("int").alias("line_no"), "line")
 
 
