@@ -105,7 +105,8 @@ def linked_fingerprints(distinct: DataFrame, distance: int = 4, segments: int |
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
     a, b = keys("~fingerprint", "a"), keys("fingerprint", "b")
     is_whole = F.col("part") % (BITS + 1) == BITS
-    return (a.join(b, ["part", "rest"]).where(near & (~is_whole | (F.col("a") < F.col("b"))))
+    # The planner takes the keys to be as few as the fingerprints and would send all of them to every task.
+    return (a.join(b.hint("merge"), ["part", "rest"]).where(near & (~is_whole | (F.col("a") < F.col("b"))))
             .select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")))
 
 

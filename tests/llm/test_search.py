@@ -56,6 +56,12 @@ def test_every_close_pair_of_fingerprints_is_linked(spark):
         assert {(r.u, r.v) for r in links.collect()} == expected
 
 
+def test_fingerprint_keys_are_never_broadcast(spark):
+    few = spark.range(50).selectExpr("xxhash64(id) as fingerprint")
+    plan = linked_fingerprints(few)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicate_groups(odd_documents, no_documents):
     rows = near_duplicates(odd_documents).collect()
     group = {r.doc_id: r.component_id for r in rows}
