@@ -58,3 +58,17 @@ def test_hot_invoice_is_split_and_exact(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_lines_are_spread_before_they_are_grouped(spark):
+    lines = golden.golden_tables(spark).lines
+    plan = extract.line_copies(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan.split("Exchange")[1]
+
+
+def test_distinct_extract_equals_the_distinct_fact(spark):
+    base = _skewed_tables(spark)
+    t = ErpTables(base.headers, base.lines.union(base.lines), base.customers, base.products, base.reps)
+    expected = extract.sales_extract(t, ordered=False).dropDuplicates()
+    found = extract.distinct_extract(t)
+    assert found.count() == expected.count() and found.exceptAll(expected).isEmpty()
