@@ -27,8 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Nodes of ``links`` (u, v) with the smallest node of their component: columns u and v.
 
     Alternates large-star and small-star steps until every node hangs on the smallest one; each
-    step is written to the checkpoint folder, so a lost executor costs one step at most.  The
-    smallest node itself has no row.  Links of a node to itself are ignored.
+    step is written to the checkpoint folder, so a lost executor costs one step at most and a plan,
+    which the driver keeps with every change that is made to it while it runs, holds one step only.
+    The smallest node itself has no row.  Links of a node to itself are ignored.
     """
     links = links.where("u <> v").select(F.greatest("u", "v").alias("u"),
                                          F.least("u", "v").alias("v")).distinct()
@@ -39,4 +40,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         if mark == seen:
             return links
         seen = mark
-        links = materialize(_stars(_stars(links, large=True), large=False), "stars")
+        links = materialize(_stars(links, large=True), "large-stars")
+        links = materialize(_stars(links, large=False), "small-stars")

@@ -9,7 +9,9 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from salesfact import schemas
+from salesfact.operators import components
 from salesfact.operators.components import connected_components
+from salesfact.operators.lineage import materialize
 from salesfact.operators.ordering import with_previous
 from salesfact.operators.setops import append_by_name, distinct_rows
 from salesfact.plans import customers, finance, invoices, linkage, models, prices, quality, refresh, statement
@@ -191,3 +193,16 @@ def test_connected_components(spark):
     for u, v in connected_components(spark.createDataFrame(links, "u long, v long")).collect():
         found[v].add(u)
     assert found == {0: set(range(1, 21)), 100: set(range(101, 150))}
+
+
+def test_each_step_of_connected_components_has_a_plan_of_its_own(spark, monkeypatch):
+    joins = []
+
+    def counted(df, name):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return materialize(df, name)
+
+    monkeypatch.setattr(components, "materialize", counted)
+    links = spark.createDataFrame([(1, 2), (2, 3), (3, 4)], "u long, v long")
+    assert {tuple(r) for r in connected_components(links).collect()} == {(2, 1), (3, 1), (4, 1)}
+    assert max(joins) == 1
