@@ -72,3 +72,13 @@ def test_distinct_extract_equals_the_distinct_fact(spark):
     expected = extract.sales_extract(t, ordered=False).dropDuplicates()
     found = extract.distinct_extract(t)
     assert found.count() == expected.count() and found.exceptAll(expected).isEmpty()
+
+
+def test_rows_are_ordered_before_lookups_widen_them(spark):
+    rows = extract.sales_extract(golden.golden_tables(spark))
+    plans = rows._jdf.queryExecution()
+    planned = plans.optimizedPlan().toString()
+    assert planned.index("Join LeftOuter") < planned.index("RepartitionByExpression")
+    assert plans.executedPlan().toString().count("rangepartitioning") == 1
+    found = [(r.DataVenda, r.NroVenda) for r in rows.collect()]
+    assert found == sorted(found) and found
