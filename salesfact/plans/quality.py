@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesfact.functions.text import loose_equals
 from salesfact.operators import filters, joins
 from salesfact.operators.copies import count_copies, expand_counts
-from salesfact.plans.extract import LINE_COLUMNS
+from salesfact.operators.lineage import materialize
+from salesfact.plans.extract import LINE_COLUMNS, line_copies
 
 # Two cents of rounding between spread charges and the header charge is accepted.
 CHARGE_TOLERANCE = 0.01
@@ -25,12 +26,17 @@ def duplicate_invoice_lines(lines: DataFrame) -> DataFrame:
     A twin is another line number on the same invoice whose other seven
     columns are all equal (NULL equal to NULL).  Twins are counted with an
     aggregation and joined back by these columns as one text, so no group is
-    collected.  A line may also be delivered with different contents; then its
+    collected.  Only invoices with a line delivered more than once, which are few,
+    go through these joins.  A line may also be delivered with different contents; then its
     copies add up, and a line number equal to any of them is a twin.
     """
     key = ["NF01SEQUENCIA", "NF02SEQUENCIA"]
     body = F.to_json(F.struct(*[c for c in LINE_COLUMNS if c not in key]))
-    contents = count_copies(lines.select(*LINE_COLUMNS)).select(*key, body.alias("body"), "copies")
+    delivered = F.sum("copies").over(Window.partitionBy(*key))
+    copies = materialize(line_copies(lines).withColumn("delivered", delivered), "line-copies")
+    repeated = copies.where("delivered > 1").select("NF01SEQUENCIA").distinct()
+    contents = materialize(copies.join(repeated, "NF01SEQUENCIA", "left_semi")
+                           .select(*key, body.alias("body"), "copies"), "repeated-lines")
     alike = contents.groupBy("NF01SEQUENCIA", "body").agg(F.count(F.lit(1)).alias("alike"))
     found = (contents.join(alike, ["NF01SEQUENCIA", "body"]).groupBy(*key)
              .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("contents"),

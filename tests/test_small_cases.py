@@ -13,7 +13,7 @@ from salesfact.operators import components
 from salesfact.operators.components import connected_components
 from salesfact.operators.lineage import materialize
 from salesfact.operators.ordering import with_previous
-from salesfact.operators.setops import append_by_name, distinct_rows
+from salesfact.operators.setops import append_by_name, distinct_rows, first_of_each, numbered
 from salesfact.plans import customers, finance, invoices, linkage, models, prices, quality, refresh, statement
 from salesfact.session import work_dir
 from salesfact.sources import history
@@ -206,3 +206,18 @@ def test_each_step_of_connected_components_has_a_plan_of_its_own(spark, monkeypa
     links = spark.createDataFrame([(1, 2), (2, 3), (3, 4)], "u long, v long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(2, 1), (3, 1), (4, 1)}
     assert max(joins) == 1
+
+
+def test_only_invoices_with_repeated_lines_are_searched_for_twins(spark, monkeypatch):
+    stored = {}
+
+    def kept(df, name):
+        stored[name] = materialize(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(quality, "materialize", kept)
+    line = lambda invoice, number: (invoice, number, 5) + (None,) * 6
+    lines = [line(1, 1), line(1, 1), line(1, 2), *[line(2, n) for n in range(9)]]
+    found = quality.duplicate_invoice_lines(spark.createDataFrame(lines, schemas.INVOICE_LINES))
+    assert rows_of(found) == [(1, 1, 2, 1)]
+    assert stored["repeated-lines"].count() == 2
