@@ -221,3 +221,19 @@ def test_only_invoices_with_repeated_lines_are_searched_for_twins(spark, monkeyp
     found = quality.duplicate_invoice_lines(spark.createDataFrame(lines, schemas.INVOICE_LINES))
     assert rows_of(found) == [(1, 1, 2, 1)]
     assert stored["repeated-lines"].count() == 2
+
+
+def test_customer_models_read_the_sales_once(spark):
+    # Half of the customers stop buying halfway.
+    sales = [(n, n % (40 if n < 100 else 20), dt.date(2024, 1, 1) + dt.timedelta(days=2 * n), D(n)) for n in range(200)]
+    invoices, customers_, days, values = map(list, zip(*sales))
+    rows = fact(spark, NroVenda=invoices, CodCliente=customers_, DataVenda=days, VALOR=values)
+    for model in models.customer_segments, models.customer_churn_model:
+        read = spark.sparkContext.accumulator(0)
+
+        def value(v):
+            read.add(1)
+            return v
+
+        model(rows.withColumn("VALOR", F.udf(value, "decimal(38,5)")("VALOR"))).collect()
+        assert read.value == len(sales)
