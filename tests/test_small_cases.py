@@ -237,3 +237,12 @@ def test_customer_models_read_the_sales_once(spark):
 
         model(rows.withColumn("VALOR", F.udf(value, "decimal(38,5)")("VALOR"))).collect()
         assert read.value == len(sales)
+
+
+def test_recommendations_for_codes_beyond_32_bits(spark):
+    far = 10 ** 11
+    bought = [(c, p) for c in range(6) for p in range(8) if (c + p) % 3]
+    rows = fact(spark, NroVenda=list(range(len(bought))), CodCliente=[far + c for c, _ in bought],
+                CODPRODUTO=[far + p for _, p in bought])
+    found = {(r.CodCliente - far, r.CODPRODUTO - far) for r in models.product_recommendations(rows).collect()}
+    assert found == {(c, p) for c in range(6) for p in range(8)} - set(bought)
