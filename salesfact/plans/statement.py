@@ -49,8 +49,11 @@ def statement_cells(files: DataFrame) -> DataFrame:
 
     Short rows are padded with ''; cells keep their text exactly.  The
     header reaches its body lines through a window per sheet, so the lines
-    are shuffled once, by sheet.
+    are shuffled once, by sheet.  Lines are far smaller than the cells made of them,
+    so the number of parts is fixed and not left to the size of the lines.
     """
+    parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = files.repartition(parts, "sheet_id")
     header_line = F.first(F.when(F.col("line_no") == 1, F.col("line")), ignorenulls=True).over(
         Window.partitionBy("sheet_id"))
     body = (files.withColumn("_header_line", header_line)

@@ -246,3 +246,11 @@ def test_recommendations_for_codes_beyond_32_bits(spark):
                 CODPRODUTO=[far + p for _, p in bought])
     found = {(r.CodCliente - far, r.CODPRODUTO - far) for r in models.product_recommendations(rows).collect()}
     assert found == {(c, p) for c in range(6) for p in range(8)} - set(bought)
+
+
+def test_statement_lines_are_dealt_to_a_fixed_number_of_parts(spark):
+    files = spark.createDataFrame([(1, "a/2024.csv", 1, ";jan"), (1, "a/2024.csv", 2, "IMPOSTO;R$ 5")],
+                                  "sheet_id long, path string, line_no long, line string")
+    cells = statement.statement_cells(files)
+    assert "REPARTITION_BY_NUM" in cells._jdf.queryExecution().executedPlan().toString()
+    assert cells.where("field_no = 2").first()["cell"] == "R$ 5"
