@@ -254,3 +254,12 @@ def test_statement_lines_are_dealt_to_a_fixed_number_of_parts(spark):
     cells = statement.statement_cells(files)
     assert "REPARTITION_BY_NUM" in cells._jdf.queryExecution().executedPlan().toString()
     assert cells.where("field_no = 2").first()["cell"] == "R$ 5"
+
+
+def test_first_of_each_row_moves_no_rows(spark, tmp_path):
+    rows = spark.createDataFrame([(n % 50, "x" * (n % 3)) for n in range(400)], "a long, b string").repartition(5)
+    rows = materialize(numbered(rows), "numbered")
+    known = spark.createDataFrame([(n,) for n in range(10)], "a long")
+    found = first_of_each(rows, F.col("a"), f"{tmp_path}/first", known)
+    assert sorted(r.a for r in found.collect()) == list(range(10, 50))
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
