@@ -17,6 +17,7 @@ from salesfact.llm.queries import vocabulary
 from salesfact.llm.simhash import near_duplicates
 from salesfact.llm.toxicity import score_toxicity, train
 from salesfact.operators.lineage import materialize
+from salesfact.operators.setops import ROW_NUMBER, numbered, rows_with_numbers
 from salesfact.sources.tables import table_path
 
 
@@ -29,16 +30,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group: the first of those with its smallest id.
 
-    Ids may be repeated or null, so rows are told apart by their place in a written table.
+    Ids may be repeated or null, so rows are told apart by a number of their own.  The texts stay
+    where they are: only the numbers of the rows to keep are sent around.
     """
-    rows = materialize(docs, "documents").select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    rows = materialize(numbered(docs), "documents")
     groups = near_duplicates(rows.select("text", F.struct(
         F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
-        F.col("_file").alias("file"), F.col("_row").alias("row")).alias("doc_id")))
-    copies = groups.where("doc_id.file <> component_id.file or doc_id.row <> component_id.row")
-    return rows.join(copies.select(F.col("doc_id.file").alias("_file"), F.col("doc_id.row").alias("_row")),
-                     ["_file", "_row"], "left_anti").select(docs.columns)
+        F.col(ROW_NUMBER).alias("row")).alias("doc_id")))
+    first = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(ROW_NUMBER))
+    return rows_with_numbers(rows, first)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

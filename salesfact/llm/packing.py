@@ -1,10 +1,11 @@
 """Pack tokenised documents into fixed-length training sequences.
 
 Documents are tokenised, closed with an end id and, where longer than a sequence,
-cut into pieces.  Pieces are then packed by hierarchical best fit: every group of
-pieces is packed on its own, nearly full sequences are final, and the emptiest ones
-travel up a tree where they are packed again, each as one item.  Best fit leaves at
-most one sequence per group half empty, so only a bounded number has to travel.
+cut into pieces.  Neighbouring pieces are packed where they are made, and sequences that
+come out full are final, so most ids never move.  The other pieces are packed by hierarchical
+best fit: every group of pieces is packed on its own, nearly full sequences are final, and the
+emptiest ones travel up a tree where they are packed again, each as one item.  Best fit leaves
+at most one sequence per group half empty, so only a bounded number has to travel.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesfact.llm.encoding import chunk_encoder
 from salesfact.operators.lineage import materialize
@@ -118,6 +120,26 @@ def _round(pieces: DataFrame, level: int, capacity: int) -> DataFrame:
     return pieces.groupBy("group").applyInArrow(pack, pieces.schema)
 
 
+def _fill_nearby(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Pack neighbouring pieces by best fit; those in sequences that are not full stay ``_open``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, GROUP_PIECES):
+                part = batch.slice(first, GROUP_PIECES)
+                where, offset, fill = best_fit(part.column("length").to_numpy(), capacity)
+                # A sequence is named after one of its rows; later rounds give numbers from 0 up.
+                names = np.empty(len(fill), np.int64)
+                names[where] = -1 - part.column("_row").to_numpy()
+                columns = dict(zip(part.schema.names, part.columns))
+                yield pa.RecordBatch.from_pydict(columns | {
+                    "sequence_id": pa.array(names[where]), "offset": pa.array(offset),
+                    "_open": pa.array(fill[where] < capacity)})
+
+    added = StructType().add("sequence_id", "long").add("offset", "long").add("_open", "boolean")
+    return pieces.mapInArrow(pack, StructType(pieces.schema.fields + added.fields))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Place pieces of at most ``capacity`` into as few sequences as best fit needs.
 
@@ -125,8 +147,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     table gives an empty result, and equal rows are pieces of their own.  Columns of the input named
     like the added ones are replaced.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset", "_row").withColumn(
-        "_row", F.monotonically_increasing_id()), "token-pieces")
+    pieces = pieces.drop("sequence_id", "offset", "_row", "_open").withColumn("_row", F.monotonically_increasing_id())
+    pieces = materialize(_fill_nearby(pieces, capacity), "token-pieces")
+    full = pieces.where("not _open").drop("_row", "_open")
+    pieces = pieces.where("_open").drop("sequence_id", "offset", "_open")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
     # Only lengths go through the rounds; the pieces themselves wait for their places.
     todo = pieces.select(
@@ -142,7 +166,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         groups, level = -(-groups // FAN_IN), level + 1
         todo = packed.where("open").withColumn("group", F.floor(F.col("group") / FAN_IN))
     places = reduce(DataFrame.unionByName, done).select("_row", "sequence_id", "offset")
-    return pieces.join(places, "_row").drop("_row")
+    return full.unionByName(pieces.join(places, "_row").drop("_row"))
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,

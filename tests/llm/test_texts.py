@@ -245,6 +245,20 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert sorted(map(tuple, left.collect())) == [(1, one), (2, two)]
 
 
+def test_removing_near_duplicates_moves_no_texts(spark):
+    """Made-up texts."""
+    rows = [(n, " ".join(f"w{n % 40}x{k}" for k in range(20))) for n in range(200)]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")      # as if the tables were large
+        plan = left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    assert sorted(r.doc_id for r in left.collect()) == list(range(40))
+
+
 def test_pipeline_stages_take_effect(spark, tmp_path):
     docs, labels = toxic_corpus(spark)
     passage = " ".join(f"exam{chr(97 + n)}" for n in range(12))

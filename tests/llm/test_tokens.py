@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from salesfact.llm.encoding import ChunkEncoder
 from salesfact.llm.id_files import read_ids, write_ids
-from salesfact.llm.packing import best_fit, pack_documents
+from salesfact.llm.packing import best_fit, pack_documents, pack_pieces
 from salesfact.llm.range_coder import decode_blocks, encode_blocks
 from salesfact.llm.token_counts import count_tokens
 from salesfact.session import work_dir
@@ -112,3 +112,19 @@ def test_token_counts_equal_the_library(odd_documents, no_documents, vocabularie
         assert row.over_limit == (row.n_tokens > 4096)
     assert count_tokens(no_documents, model).count() == 0
     assert pack_documents(no_documents, os.path.join(vocabularies, "word_bpe_49k.json")).count() == 0
+
+
+def test_only_pieces_of_sequences_left_open_move(spark):
+    """Full sequences are final where their pieces were made, so few ids are shuffled or sent around."""
+    lengths = [5 + n * 7 % 32 for n in range(4000)]
+    rows = spark.createDataFrame([(n, size, bytes(4 * size)) for n, size in enumerate(lengths)],
+                                 "doc_id long, length long, ids binary")
+    packed = pack_pieces(rows, 40)
+    found = packed.collect()
+    fill = defaultdict(int)
+    for row in found:
+        fill[row.sequence_id] += row.length
+    assert sorted(row.doc_id for row in found) == list(range(4000))
+    assert max(fill.values()) <= 40 and len(fill) <= -(-sum(lengths) // 40) * 1.02
+    # Numbers below zero are of sequences that were final at once.
+    assert sum(row.sequence_id < 0 for row in found) > 3000
