@@ -38,6 +38,16 @@ def _sorted_by_invoice(df: DataFrame, name: str) -> DataFrame:
                        name)
 
 
+def _lines_by_invoice(lines: DataFrame, name: str) -> DataFrame:
+    """Materialise distinct lines with their copies, sorted by invoice key.
+
+    Raw lines are dealt to ranges of invoice and line number at once, which brings copies together
+    too, so they are shuffled once and an invoice with a huge number of lines is still shared.
+    """
+    ranges = lines.select(*extract.LINE_COLUMNS).repartitionByRange("NF01SEQUENCIA", "NF02SEQUENCIA")
+    return materialize(extract.count_line_copies(ranges).sortWithinPartitions("NF01SEQUENCIA"), name)
+
+
 def _key_range(batch: DataFrame):
     return batch.agg(F.min("NF01SEQUENCIA"), F.max("NF01SEQUENCIA")).first()
 
@@ -52,7 +62,7 @@ def refresh_history_stream(spark: SparkSession, header_landing: str, static: Erp
     the row groups of its own key range.  A replayed micro-batch adds
     nothing, because the refresh appends only rows not yet stored.
     """
-    copies = _sorted_by_invoice(extract.line_copies(static.lines), "stream-line-copies")
+    copies = _lines_by_invoice(static.lines, "stream-line-copies")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         lo, hi = _key_range(batch)

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from salesfact.plans import extract, refresh
+from salesfact.schemas import INVOICE_LINES
 from salesfact.session import work_dir
 from salesfact.sources import history
 from salesfact.sources.tables import ErpTables
@@ -28,3 +29,12 @@ def test_refresh_from_extract_files_equals_batch_refresh(spark, data_root):
     batched = history.history_or_empty(spark, batch_path)
     assert streamed.count() == batched.count() > 0
     assert streamed.exceptAll(batched).count() == 0 and batched.exceptAll(streamed).count() == 0
+
+
+def test_static_lines_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr("salesfact.streaming.jobs.materialize", lambda df, name: df)
+    rows = [(n % 7, n % 3, 1, None, None, None, None, None, None) for n in range(42)]
+    copies = S._lines_by_invoice(spark.createDataFrame(rows, INVOICE_LINES), "lines")
+    assert copies._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    found = {(r.NF01SEQUENCIA, r.NF02SEQUENCIA): r.copies for r in copies.collect()}
+    assert found == {(n % 7, n % 3): 2 for n in range(21)}
