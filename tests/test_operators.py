@@ -1,5 +1,6 @@
 """Operators checked against brute force, exact round trips and invariants."""
 
+import dataclasses
 import datetime as dt
 import itertools
 import os
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 
 from salesfact import jobs
 from salesfact.functions import brazil, text
-from salesfact.operators import copies, ordering
+from salesfact.operators import copies, ordering, setops
 from salesfact.plans import baskets, extract, models, sketches, statement
-from salesfact.schemas import SALES_FACT, SALES_FACT_COLUMNS
+from salesfact.schemas import INVOICE_HEADERS, SALES_FACT, SALES_FACT_COLUMNS
 from salesfact.session import work_dir
 from salesfact.sources import history_csv
 from salesfact.sources.tables import ErpTables
+from tests import golden
 
 
 def test_loose_text_matching(spark):
@@ -229,3 +231,33 @@ def test_statement_files_read_from_latin1_text(spark, tmp_path):
     assert long[("IMPOSTO", "fev")] == (D("150"), None)
     view = statement.statement_file_view(files).where("line_no = 3 and field_no = 7").first()
     assert view["cell"] == "" and view["header"] == "total(%)"
+
+
+def test_keys_without_others_and_marked_keys(spark):
+    rnd = random.Random(5)
+    sides = [[rnd.choice([None, rnd.randint(-200, 200), rnd.randint(2**40, 2**40 + 70)]) for _ in range(300)]
+             for _ in range(2)]
+    here, there = (spark.createDataFrame([(k,) for k in side], "k long") for side in sides)
+    left = [r.k for r in setops.keys_without(here, there, "k").collect()]
+    assert sorted(left) == sorted(set(sides[0]) - set(sides[1]) - {None})
+    marked = [r.k for r in setops.with_marked_keys(here, there, "k").collect()]
+    assert sorted(marked) == sorted(k for k in sides[0] if k is not None and k in sides[1])
+
+
+def test_headers_are_shuffled_by_invoice_once(spark, data_root):
+    tables = ErpTables.load(spark, os.path.join(data_root, "sf0.001"))
+    planned = extract.extract_rows(tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in planned
+
+
+def test_headers_without_a_key_or_lines_keep_a_row(spark):
+    base = golden.golden_tables(spark)
+    # Made up for the test: copies of a sold invoice, two with no key and two with a key that no line has.
+    row = list(golden.HEADERS[0])
+    more = [tuple([key] + row[1:]) for key in (None, None, 987654, 987654)]
+    tables = dataclasses.replace(base, headers=spark.createDataFrame(golden.HEADERS + more, INVOICE_HEADERS))
+    day = row[INVOICE_HEADERS.names.index("NF01DATA")]
+    for rows in (extract.extract_rows(tables), extract.extract_rows(tables, day, day)):
+        found = rows.where("NroVenda is null or NroVenda = 987654").collect()
+        assert sorted(str(r.NroVenda) for r in found) == ["987654", "987654", "None", "None"]
+        assert all(r.line_no is None and r.VALOR == 0 for r in found)
