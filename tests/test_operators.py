@@ -244,6 +244,20 @@ def test_keys_without_others_and_marked_keys(spark):
     assert sorted(marked) == sorted(k for k in sides[0] if k is not None and k in sides[1])
 
 
+def test_only_lines_of_the_period_are_kept(spark, data_root):
+    tables = ErpTables.load(spark, os.path.join(data_root, "sf0.001"))
+    first, last = tables.headers.agg(F.min("NF01SEQUENCIA"), F.max("NF01SEQUENCIA")).first()
+    # Made up for the test: the first and the last invoice were sold on one day, all others later.
+    ends = F.col("NF01SEQUENCIA").isin(first, last)
+    day = F.when(ends, dt.date(2023, 5, 1)).otherwise(dt.date(2023, 6, 1))
+    tables = dataclasses.replace(tables, headers=tables.headers.withColumn("NF01DATA", day))
+    expected = tables.lines.where(ends)
+    found = extract.lines_of_period(tables, dt.date(2023, 5, 1), dt.date(2023, 5, 31))
+    assert found.count() == expected.count() and found.exceptAll(expected).isEmpty()
+    few = extract.lines_of_period(tables, dt.date(2023, 5, 1), dt.date(2023, 5, 31), mark_rows=1)
+    assert expected.exceptAll(few).isEmpty()
+
+
 def test_headers_are_shuffled_by_invoice_once(spark, data_root):
     tables = ErpTables.load(spark, os.path.join(data_root, "sf0.001"))
     planned = extract.extract_rows(tables)._jdf.queryExecution().optimizedPlan().toString()
